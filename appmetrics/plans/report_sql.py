@@ -196,6 +196,11 @@ SELECT id, event_time, date, hour, product_id, channel_id, version, deviceid, os
        resolution, language, service_supplier, network, country, region, city, isnew, isnew_channel
 FROM lf"""
 
+# The launch facts' keys and new-user flags: what incremental and streaming loads must end with.
+LAUNCH_FACT_FLAGS = _with(*_LAUNCH_FACTS) + """
+SELECT id, date, product_id, channel_id, version, deviceid, isnew, isnew_channel
+FROM lf"""
+
 REJECTED_LAUNCHES = _with(_KEYS, _CLASSIFIED) + """
 SELECT id, reason FROM classified WHERE reason IS NOT NULL"""
 
@@ -543,4 +548,5 @@ REPORT_SQL = {
     "weekly_channel_active_users": WEEKLY_CHANNEL_ACTIVE_USERS,
     "monthly_channel_active_users": MONTHLY_CHANNEL_ACTIVE_USERS,
     "active_users_snapshot": ACTIVE_USERS_SNAPSHOT,
+    "incremental_launch_load": LAUNCH_FACT_FLAGS,
 }

@@ -34,8 +34,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Writer tasks per partition value of a fact table (rows with an ``id``).
-FILES_PER_PARTITION = 4
 
 RUN_LOG_SCHEMA = StructType([
     StructField("job", StringType()),
@@ -109,13 +107,13 @@ class Warehouse:
                dynamic: bool = False) -> int:
         obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         if partition_by:
-            # Cluster rows by partition value so each partition is written by
-            # few tasks (few files); fact tables spread a busy date over
-            # ``FILES_PER_PARTITION`` tasks by a hash of the unique id.
-            if "id" in df.columns:
-                df = df.repartition(partition_by, F.pmod(F.xxhash64("id"), F.lit(FILES_PER_PARTITION)))
-            else:
-                df = df.repartition(partition_by)
+            # Range-partition on (partition value, id) over a fixed number of
+            # writer tasks: each task writes a contiguous run of partition
+            # values (few files), and a busy value spans several tasks
+            # instead of landing in one.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            order = [F.col(partition_by)] + ([F.col("id")] if "id" in df.columns else [])
+            df = df.repartitionByRange(tasks, *order)
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode(mode)
         if partition_by:
