@@ -105,11 +105,17 @@ def launch_members(launches: DataFrame, column: str) -> DataFrame:
     return launches.filter(F.col(column).isNotNull()).select(norm(column).alias("member")).distinct()
 
 
-def page_view_facts(page_views: DataFrame, launches: DataFrame, keys: DataFrame) -> DataFrame:
-    """Page views resolved to app, channel and version; active flags are ignored."""
+def page_view_facts(page_views: DataFrame, launches: DataFrame | None, keys: DataFrame,
+                    versions: DataFrame | None = None) -> DataFrame:
+    """Page views resolved to app, channel and version; active flags are ignored.
+
+    The (app key, version) pairs come from ``launches``, or from ``versions``
+    (the output of :func:`launch_versions`) when a caller keeps them as state.
+    """
     k = resolvable(keys).select(F.col("productkey").alias("appkey"), "product_id", "channel_id")
     pv = page_views.join(k, "appkey", "inner").withColumn("version_key", norm("version"))
-    versions = launch_versions(launches).withColumnRenamed("productkey", "appkey")
+    versions = (versions if versions is not None else launch_versions(launches)).withColumnRenamed(
+        "productkey", "appkey")
     pv = pv.join(versions, ["appkey", "version_key"], "left_semi")
     return pv.select(
         "id", "session_id", "product_id", "channel_id", strip_trailing("version").alias("version"),
