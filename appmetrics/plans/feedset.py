@@ -2,7 +2,10 @@
 
 A :class:`FeedSet` reads the feeds and catalogue under ``root`` with declared
 schemas and builds the derived frames (facts, sessions, ...) on first use.
-Frames are lazy DataFrames; nothing is materialised unless a job writes it.
+Frames are lazy DataFrames, except the few that many reports reuse through
+several branches (the key catalogue, the launch facts and the sessions): those
+are written once with ``checkpoint()`` into the session's checkpoint folder, so
+later plans scan them instead of repeating their joins and aggregates.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from appmetrics.operators import engagement, facts, paths
 from appmetrics.operators.catalogue import Catalogue, active, bounded_broadcast, key_catalogue
 from appmetrics.sources.feeds import read_feed, read_table
+from appmetrics.sources.warehouse import checkpoint_root
 
 
 class FeedSet:
@@ -59,7 +63,8 @@ class FeedSet:
     @cached_property
     def keys(self) -> DataFrame:
         """Resolved key catalogue, broadcast when its size allows."""
-        return bounded_broadcast(key_catalogue(self.catalogue))
+        checkpoint_root(self.spark)
+        return bounded_broadcast(key_catalogue(self.catalogue).checkpoint(eager=True))
 
     @cached_property
     def channel_names(self) -> DataFrame:
@@ -77,7 +82,7 @@ class FeedSet:
     @cached_property
     def launch_facts(self) -> DataFrame:
         return facts.flag_new_users(facts.shape_launch_facts(self.classified_launches)).select(
-            *facts.LAUNCH_FACT_COLUMNS)
+            *facts.LAUNCH_FACT_COLUMNS).checkpoint(eager=True)
 
     @cached_property
     def rejected_launches(self) -> DataFrame:
@@ -98,7 +103,7 @@ class FeedSet:
     # -- derived ------------------------------------------------------------
     @cached_property
     def sessions(self) -> DataFrame:
-        return engagement.session_durations(self.page_view_facts)
+        return engagement.session_durations(self.page_view_facts).checkpoint(eager=True)
 
     @cached_property
     def daily_transitions(self) -> DataFrame:
