@@ -43,7 +43,9 @@ def event_funnels(events: DataFrame, funnels: DataFrame, steps: DataFrame) -> Da
     Columns: funnel_id, product_id, step, event_id, devices, conversion, value.
     """
     depth = steps.agg(F.max("step")).first()[0] or 0
-    tagged = events.join(F.broadcast(steps), ["product_id", "event_id"], "inner")
+    # Events of funnel steps, read by every step below: materialised once so
+    # the event scan and its deduplication are not repeated per step.
+    tagged = events.join(F.broadcast(steps), ["product_id", "event_id"], "inner").checkpoint(eager=True)
     key = ["funnel_id", "product_id", "deviceid"]
     reached = (tagged.filter(F.col("step") == 1).groupBy(*key)
                .agg(F.min("clientdate").alias("reached_at")))

@@ -2,10 +2,10 @@
 
 A :class:`FeedSet` reads the feeds and catalogue under ``root`` with declared
 schemas and builds the derived frames (facts, sessions, ...) on first use.
-Frames are lazy DataFrames, except the few that many reports reuse through
-several branches (the key catalogue, the launch facts and the sessions): those
-are written once with ``checkpoint()`` into the session's checkpoint folder, so
-later plans scan them instead of repeating their joins and aggregates.
+Frames are lazy DataFrames, except the key catalogue, which every fact load
+joins several times: it is written once with ``checkpoint()`` into the
+session's checkpoint folder, so plans scan it instead of repeating its
+five-table join in each branch.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class FeedSet:
     @cached_property
     def launch_facts(self) -> DataFrame:
         return facts.flag_new_users(facts.shape_launch_facts(self.classified_launches)).select(
-            *facts.LAUNCH_FACT_COLUMNS).checkpoint(eager=True)
+            *facts.LAUNCH_FACT_COLUMNS)
 
     @cached_property
     def rejected_launches(self) -> DataFrame:
@@ -103,7 +103,7 @@ class FeedSet:
     # -- derived ------------------------------------------------------------
     @cached_property
     def sessions(self) -> DataFrame:
-        return engagement.session_durations(self.page_view_facts).checkpoint(eager=True)
+        return engagement.session_durations(self.page_view_facts)
 
     @cached_property
     def daily_transitions(self) -> DataFrame:
