@@ -38,12 +38,12 @@ class LoadResult:
     appended: dict = field(default_factory=dict)
 
 
-def _dates(df: DataFrame, column: str = "date") -> set[dt.date]:
+def distinct_dates(df: DataFrame, column: str = "date") -> set[dt.date]:
     """Distinct dates of a frame; bounded by the calendar, not by row volume."""
     return {r[0] for r in df.select(column).distinct().collect() if r[0] is not None}
 
 
-def _in_dates(df: DataFrame, dates: set, column: str = "date") -> DataFrame:
+def on_dates(df: DataFrame, dates: set, column: str = "date") -> DataFrame:
     """Rows on the given dates; a literal IN list prunes partitions at planning time."""
     return df.filter(F.col(column).isin(sorted(dates))) if dates else df.limit(0)
 
@@ -53,8 +53,8 @@ def unseen_rows(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     current = wh.read(table)
     if current is None:
         return rows
-    dates = _dates(rows)
-    loaded = _in_dates(current, dates).select("id")
+    dates = distinct_dates(rows)
+    loaded = on_dates(current, dates).select("id")
     return rows.join(loaded, "id", "left_anti")
 
 
@@ -81,7 +81,7 @@ def load_launch_slice(wh: Warehouse, launches: DataFrame, keys: DataFrame, resul
     if result.appended["launch_facts"] == 0:
         return result
 
-    touched = _dates(new_rows)
+    touched = distinct_dates(new_rows)
     merged = {}
     for state, scope in SCOPES.items():
         batch = _first_launches(new_rows, scope)
@@ -92,15 +92,15 @@ def load_launch_slice(wh: Warehouse, launches: DataFrame, keys: DataFrame, resul
         m = _first_launches(old.unionByName(batch), scope).checkpoint(eager=True)
         displaced = (old.join(m.select(*scope, "deviceid", F.col("id").alias("new_id")), [*scope, "deviceid"])
                      .filter(F.col("id") != F.col("new_id")))
-        touched |= _dates(displaced)
+        touched |= distinct_dates(displaced)
         merged[state] = m
 
     current = wh.read("launch_facts")
     rows = new_rows
     if current is not None:
-        rows = _in_dates(current, touched).select(*new_rows.columns).unionByName(new_rows)
+        rows = on_dates(current, touched).select(*new_rows.columns).unionByName(new_rows)
     for state, flag in FLAGS.items():
-        firsts = _in_dates(merged[state], touched).select("id", F.lit(1).alias(flag))
+        firsts = on_dates(merged[state], touched).select("id", F.lit(1).alias(flag))
         rows = rows.join(firsts, "id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(0)))
     rows = rows.select(*fx.LAUNCH_FACT_COLUMNS).checkpoint(eager=True)
     wh.overwrite_partitions("launch_facts", rows, "date", step="rewrite launch_facts dates")
@@ -114,7 +114,7 @@ def load_feed_slice(wh: Warehouse, table: str, rows: DataFrame, result: LoadResu
     """Append fact rows (page views, errors, events) whose id is not loaded yet."""
     result = result or LoadResult()
     new = unseen_rows(wh, table, rows).checkpoint(eager=True)
-    result.fact_dates |= _dates(new)
+    result.fact_dates |= distinct_dates(new)
     result.appended[table] = wh.append(table, new, "date", step=f"append {table}")
     return result
 

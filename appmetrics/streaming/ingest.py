@@ -30,7 +30,7 @@ from appmetrics.operators import dimensions as dims
 from appmetrics.operators import engagement, kpis
 from appmetrics.functions.text import norm
 from appmetrics.operators import facts as fx
-from appmetrics.plans.loads import FIRST_APP, _dates, _in_dates, launch_fact_table, load_launch_slice, unseen_rows
+from appmetrics.plans.loads import FIRST_APP, distinct_dates, on_dates, launch_fact_table, load_launch_slice, unseen_rows
 from appmetrics.sources.feeds import collapse_copies
 from appmetrics.sources.schemas import TABLES
 from appmetrics.sources.warehouse import Warehouse
@@ -110,7 +110,7 @@ class StreamingWarehouse:
         rows = collapse_copies(batch).withColumn("date", F.to_date("start_millis"))
         new = unseen_rows(self.wh, PAGE_VIEW_STAGE, rows).checkpoint(eager=True)
         self.wh.append(PAGE_VIEW_STAGE, new, "date", step="append page_view_stage")
-        self._mark(SESSION_DATE, _dates(new))
+        self._mark(SESSION_DATE, distinct_dates(new))
         self.refresh()
 
     # -- state ---------------------------------------------------------------------------
@@ -145,7 +145,7 @@ class StreamingWarehouse:
         hit = (stage.withColumn("version_key", norm("version"))
                .join(F.broadcast(pairs.withColumnRenamed("productkey", "appkey")), ["appkey", "version_key"],
                      "left_semi"))
-        return _dates(hit)
+        return distinct_dates(hit)
 
     def _extend_dimensions(self, launches: DataFrame) -> None:
         for name, (build, key) in LAUNCH_DIMENSIONS.items():
@@ -169,7 +169,7 @@ class StreamingWarehouse:
             return
         if dirty[LAUNCH_DATE] and "hourly_kpis" in self.summaries:
             first = self.wh.read(FIRST_APP).select("product_id", "deviceid", F.col("date").alias("first_date"))
-            self.wh.overwrite_partitions("hourly_kpis", kpis.hourly_kpis(_in_dates(lf, dirty[LAUNCH_DATE]), first),
+            self.wh.overwrite_partitions("hourly_kpis", kpis.hourly_kpis(on_dates(lf, dirty[LAUNCH_DATE]), first),
                                          step="hourly_kpis")
         if "app_daily_kpis" in self.summaries:
             self._refresh_app_kpis(lf, min(dirty[LAUNCH_DATE] | dirty[SESSION_DATE]))
@@ -179,7 +179,7 @@ class StreamingWarehouse:
         stage, versions = self.wh.read(PAGE_VIEW_STAGE), self.wh.read(VERSIONS)
         if stage is None or versions is None:
             return
-        pv = _in_dates(stage, dates).drop("date")
+        pv = on_dates(stage, dates).drop("date")
         facts = fx.page_view_facts(pv, None, self.keys, versions=versions)
         self.wh.overwrite_partitions("session_durations", engagement.session_durations(facts),
                                      step="session_durations")
