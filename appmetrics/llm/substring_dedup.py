@@ -199,8 +199,8 @@ def remove_repeats(documents: DataFrame, window: int = 35, chunk_bytes: int = CH
     schema = StructType(documents.schema.fields + new.fields)
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = max(4 * tasks, math.ceil(total / chunk_bytes))
-    buckets = max(2 * tasks, math.ceil(total / chunk_bytes))
+    # A chunk answers to every bucket, so there are no more of them than tasks and memory need.
+    chunks, buckets = max(2 * tasks, math.ceil(total / chunk_bytes)), max(tasks, math.ceil(total / chunk_bytes / 4))
     size = (window + 1) // 2
     names = documents.columns
     chunk = F.pmod(F.xxhash64(*[n for n in ("doc_id", "text") if n in names]), F.lit(chunks))
