@@ -29,7 +29,7 @@ from appmetrics.llm.words import BASE, _powers, mix, runs, whole_runs, word_hash
 SHINGLE, BANDS, ROWS = 5, 30, 5
 #: Leaders that a bucket draws in each round.
 LEADERS = 2
-SIGNED = "doc_id long, first long, second long, bands array<long>, registers array<short>"
+SIGNED = "doc_id long, first long, second long, bands array<long>, registers array<byte>"
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +92,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = lambda x, kind: pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel().view(kind)))
             columns = [part["doc_id"], *[pa.array(x.view(np.int64), mask=blank) for x in whole],
-                       lists(keys, np.int64), lists(won.astype(np.uint16), np.int16)]
+                       lists(keys, np.int64), lists(won.astype(np.uint8), np.int8)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "second", "bands", "registers"])
 
 
@@ -132,13 +132,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     shared_folder(documents.sparkSession)
     signed = documents.select("doc_id", "text").mapInArrow(_signed, SIGNED).checkpoint()
     usable = signed.filter("doc_id is not null and first is not null")
-    texts = usable.groupBy("first", "second").agg(F.min(F.struct("doc_id", "bands", "registers")).alias("one"))
-    nodes = texts.select(F.col("one.doc_id").alias("node"), "one.bands", "one.registers")
-    entries = nodes.select("node", F.explode("bands").alias("key"))
+    texts = usable.groupBy("first", "second").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
+    entries = texts.select(F.col("one.doc_id").alias("node"), F.explode("one.bands").alias("key"))
     crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     entries = entries.join(crowded, "key").checkpoint()
     company = entries.groupBy("node").agg(F.sum("members").alias("company"))
-    registers = nodes.select("node", "registers").join(company, "node").dropDuplicates(["node"]).checkpoint()
+    registers = usable.select(F.col("doc_id").alias("node"), "registers").join(company.select("node"), "node")
+    registers = registers.dropDuplicates(["node"]).checkpoint()
     wanted = documents.select(F.col("doc_id").alias("node"), "text").join(company.select("node"), "node")
     sets = wanted.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
 
@@ -156,9 +156,12 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         roots = components(links)
         rooted = entries.join(roots, "node", "left").select(
             "key", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("node", F.lit(turn)).alias("draw"))
-        drawn = rooted.groupBy("key", F.pmod("draw", F.lit(LEADERS)).alias("seat")).agg(
+        # In a bucket, one member stands for all that are joined already.
+        apart = rooted.groupBy("key", "root").agg(F.max(F.struct("draw", "node")).alias("one")).select(
+            "key", "root", "one.*")
+        drawn = apart.groupBy("key", F.pmod("draw", F.lit(LEADERS)).alias("seat")).agg(
             F.max(F.struct("draw", "node", "root")).alias("leader"))
-        pairs = rooted.join(drawn, "key").filter("root != leader.root").select(
+        pairs = apart.join(drawn, "key").filter("root != leader.root").select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         more = verified(pairs).checkpoint()
         if more.isEmpty():

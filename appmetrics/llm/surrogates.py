@@ -22,20 +22,21 @@ from appmetrics.llm.storage import shared_folder
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Señora", "Madame", "Mme", "Госпожа"]
 MALE = ["Mr", "Herr", "Señor", "Monsieur", "Господин"]
 
-_TITLE = "|".join(f"(?<=(?<!\\p{{L}}){t}\\.? )" for t in FEMALE + MALE)
-#: Kinds of entities and what they look like; the first that fits counts.
+_TITLE = rf"(?:{'|'.join(FEMALE + MALE)})\.? "
+#: Kinds of entities and what they look like, from the start of a word; the first that fits counts. Passwords are found with
+#: the word that announces them, and names with their title. Patterns begin with what fails fast, as most words are plain.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}",
-    "password": r"(?<=(?:password|passwd|secret)[=:])[^\s\"']{6,}",
-    "access_key": r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "token": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)",
-    "card": r"(?<![\dA-Za-z])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?![\dA-Za-z])",
-    "social_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    "name": rf"(?:{_TITLE})\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
+    "email": r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,24}",
+    "password": r"(?:password|passwd|secret)[=:][^\s\"']{6,}",
+    "access_key": r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])",
+    "token": r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])",
+    "ip": r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
+    "card": r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?![\dA-Za-z])",
+    "social_number": r"\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+){{0,2}}",
 }
-ANY = "|".join(PATTERNS.values())
+ANY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 #: Draws after which a surrogate grows by a character, as its format may have no free value left.
 DRAWS = 8
 
@@ -72,7 +73,7 @@ def _invented_name(form: Column, key: str, draw: Column, female: Column) -> Colu
         syllables(word, at, "bdfgklmnprstv", "aeiou", ("na", "n")))), " ")
 
 
-def _surrogate(form: Column, kind: Column, female: Column, draw: Column, key: str) -> Column:
+def _surrogate(form: Column, kind: Column, draw: Column, key: str) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, form, draw.cast("string")), 512)
     plain = "abcdefghijklmnopqrstuvwxyz"
     address = F.array_join(F.transform(F.split(form, r"\."), lambda part, at: F.when(
@@ -83,8 +84,11 @@ def _surrogate(form: Column, kind: Column, female: Column, draw: Column, key: st
     email = F.concat(_by_character(user, digest, F.lit(0), plain), F.lit("@"), _by_character(
         domain.substr(F.lit(1), F.length(domain) - F.length(top)), F.reverse(digest), F.lit(0), plain), top)
     country = F.length(F.regexp_extract(form, r"^\+\d{1,3}(?=[ .(-])", 0))
+    title = F.regexp_extract(form, f"(?iu)^{_TITLE}", 0)
+    female = title.rlike(f"(?iu)^(?:{'|'.join(FEMALE)})[. ]")
     new = (F.when(kind == "email", email).when(kind == "ip", address)
-           .when(kind == "name", _invented_name(form, key, draw, female))
+           .when(kind == "name", F.concat(title, _invented_name(F.substr(form, F.length(title) + 1), key, draw, female)))
+           .when(kind == "password", _by_character(form, digest, F.length(F.regexp_extract(form, "^[^=:]*.", 0)), plain))
            .when(kind == "token", _by_character(form, digest, F.lit(0), "abcdef"))
            .when(kind == "access_key", _by_character(form, digest, F.lit(4), plain))
            .when(kind == "phone", _by_character(form, digest, country, plain))
@@ -95,19 +99,17 @@ def _surrogate(form: Column, kind: Column, female: Column, draw: Column, key: st
 
 
 def _kind(entity: Column) -> Column:
-    whole = lambda pattern: entity.rlike(f"^(?:{pattern})$")
-    unmarked = {k: v for k, v in PATTERNS.items() if k not in ("password", "name")}
-    found = reduce(lambda c, k: c.when(whole(unmarked[k]), k), unmarked, F.when(F.lit(False), ""))
-    return found.when(entity.rlike(r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)*$"), "name").otherwise("password")
+    fits = [F.when(entity.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
+    return F.coalesce(*fits, F.lit("other"))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(form, surrogate) for distinct (form, kind, female); no two surrogates are equal and none is a form."""
+    """(form, surrogate) for distinct (form, kind); no two surrogates are equal and none is a form."""
     shared_folder(entities.sparkSession)
     forms = entities.select("form")
     given, left, draw = None, entities, 0
     while True:
-        drawn = left.withColumn("surrogate", _surrogate(F.col("form"), F.col("kind"), F.col("female"), F.lit(draw), key))
+        drawn = left.withColumn("surrogate", _surrogate(F.col("form"), F.col("kind"), F.lit(draw), key))
         first = drawn.groupBy("surrogate").agg(F.min("form").alias("form"))
         free = first.join(forms.select(F.col("form").alias("surrogate")), "surrogate", "left_anti")
         if given is not None:
@@ -121,31 +123,26 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _in_case_of(surrogate: Column, entity: Column) -> Column:
-    """Capitals as in the entity: everywhere, at the start of words, or nowhere."""
-    return F.when(entity == F.lower(entity), surrogate).when(entity == F.upper(entity), F.upper(surrogate)).when(
-        entity.rlike(r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)*$"), F.initcap(surrogate)).otherwise(surrogate)
+    """Capitals as in the entity: everywhere, at the start of words, or nowhere. An announcing word or title stays."""
+    stays = F.length(F.regexp_extract(entity, f"^(?:{_TITLE}|(?:password|passwd|secret).)", 0))
+    old, new = F.substr(entity, stays + 1), F.substr(surrogate, stays + 1)
+    capitals = F.when(old == F.lower(old), new).when(old == F.upper(old), F.upper(new)).when(
+        old.rlike(r"^\p{Lu}[\p{L}'-]+( \p{Lu}[\p{L}'-]+)*$"), F.initcap(new)).otherwise(new)
+    return F.concat(F.substr(entity, F.lit(1), stays), capitals)
 
 
 def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with entities replaced in ``text``, and their number in ``n_replaced``.
 
-    A null text stays null. Texts without entities are unchanged. Equal texts stay equal. A title is read for
-    the gender of the name after it; the same name after titles of both genders counts as female. Other columns
-    are passed on; one named ``n_replaced`` is replaced.
+    A null text stays null. Texts without entities are unchanged. Equal texts stay equal. Names are found
+    after a title, which tells their gender. Other columns are passed on; one named ``n_replaced`` is replaced.
     """
     shared_folder(documents.sparkSession)
     names = [c for c in documents.columns if c != "n_replaced"]
     marked = documents.select(*names, F.xxhash64("text").alias("_hash"), F.length("text").alias("_length"))
-    # The title before a name tells its gender, so it is found along with the entity.
-    titled = F.regexp_extract_all("text", F.lit(rf"(?<!\p{{L}})(?:{'|'.join(FEMALE)})\.? (\p{{Lu}}[\p{{L}}'-]+)"), F.lit(1))
-    found = (marked.select("_hash", "_length", F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)).alias("all"),
-                           "text").filter(F.size("all") > 0)
-             .select("_hash", "_length", titled.alias("women"), F.explode(F.array_distinct("all")).alias("entity"))
-             .select("_hash", "_length", "entity", F.lower("entity").alias("form"),
-                     F.array_contains("women", F.substring_index("entity", " ", 1)).alias("female"))
-             .distinct().checkpoint())
-    entities = found.select("form", "entity", "female").groupBy("form").agg(
-        F.min(_kind(F.col("entity"))).alias("kind"), F.max("female").alias("female"))
+    found = (marked.select("_hash", "_length", F.explode(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)))
+                           .alias("entity")).withColumn("form", F.lower("entity")).distinct().checkpoint())
+    entities = found.groupBy("form").agg(F.min(_kind(F.col("entity"))).alias("kind"))
     surrogates = assign_surrogates(entities.checkpoint(), key)
     replaced = found.join(surrogates, "form").select(
         "_hash", "_length", F.struct("entity", _in_case_of(F.col("surrogate"), F.col("entity")).alias("new")).alias("e"))
