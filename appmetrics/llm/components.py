@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appmetrics.llm.storage import shared_folder
+from appmetrics.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,15 +14,15 @@ def components(links: DataFrame) -> DataFrame:
     Each node takes the smallest root among its neighbours' and then that root's own root, so chains shorten by half
     in a step. Each step is written to the shared checkpoint folder.
     """
-    shared_folder(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct()
-    roots = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")).checkpoint()
+    both, tasks = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    roots, _ = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")))
     while True:
-        of_neighbour = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
+        of_neighbour = both.join(roots, F.col("b") == F.col("node")).coalesce(tasks).groupBy("a").agg(
+            F.min("root").alias("near"))
         nearer = roots.join(of_neighbour, F.col("node") == F.col("a")).select(
-            "node", "root", F.least("root", "near").alias("next"))
+            "node", "root", F.least("root", "near").alias("next")).coalesce(tasks)
         above = roots.select(F.col("node").alias("next"), F.col("root").alias("top"))
-        moved = nearer.join(above, "next").select("node", "root", F.least("next", "top").alias("next")).checkpoint()
+        moved, _ = stored(nearer.join(above, "next").select("node", "root", F.least("next", "top").alias("next")))
         roots = moved.select("node", F.col("next").alias("root"))
         if moved.filter("root != next").isEmpty():
             return roots

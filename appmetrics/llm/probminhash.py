@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from appmetrics.llm.components import components
 from appmetrics.llm.encoding import slices
-from appmetrics.llm.storage import shared_folder
+from appmetrics.llm.storage import shared_folder, stored
 from appmetrics.llm.words import BASE, _powers, mix, runs, whole_runs, word_hashes
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
@@ -135,12 +135,12 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = usable.groupBy("first", "second").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
     entries = texts.select(F.col("one.doc_id").alias("node"), F.explode("one.bands").alias("key"))
     crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    entries = entries.join(crowded, "key").checkpoint()
+    entries, tasks = stored(entries.join(crowded, "key"))
     company = entries.groupBy("node").agg(F.sum("members").alias("company"))
     registers = usable.select(F.col("doc_id").alias("node"), "registers").join(company.select("node"), "node")
-    registers = registers.dropDuplicates(["node"]).checkpoint()
+    registers, _ = stored(registers.dropDuplicates(["node"]), 50_000)
     wanted = documents.select(F.col("doc_id").alias("node"), "text").join(company.select("node"), "node")
-    sets = wanted.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    sets, _ = stored(wanted.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), 10_000)
 
     # Registers err by 0.033 at a similarity of 0.8; four times that is left for them.
     verified = lambda pairs: _similar(_similar(pairs, registers, "registers", _agreement, similarity - 0.13),
@@ -149,13 +149,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     leaders = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).alias("leader"))
     pairs = entries.join(leaders, "key").groupBy(F.col("node").alias("a")).agg(F.max("leader").alias("leader")).select(
         "a", F.col("leader.node").alias("b")).filter("a != b")
-    links = verified(pairs).checkpoint()
+    links, _ = stored(verified(pairs.coalesce(tasks)))
     turn = 0
     while True:
         turn += 1
         roots = components(links)
         rooted = entries.join(roots, "node", "left").select(
-            "key", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("node", F.lit(turn)).alias("draw"))
+            "key", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("node", F.lit(turn)).alias("draw")).coalesce(tasks)
         # In a bucket, one member stands for all that are joined already.
         apart = rooted.groupBy("key", "root").agg(F.max(F.struct("draw", "node")).alias("one")).select(
             "key", "root", "one.*")
@@ -163,7 +163,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.max(F.struct("draw", "node", "root")).alias("leader"))
         pairs = apart.join(drawn, "key").filter("root != leader.root").select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-        more = verified(pairs).checkpoint()
+        more, _ = stored(verified(pairs.coalesce(tasks)))
         if more.isEmpty():
             break
         links = links.union(more)

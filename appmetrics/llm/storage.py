@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,3 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder in the shared one that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, rows_per_task: int = 500_000) -> tuple[DataFrame, int]:
+    """A checkpoint of ``frame``, read by as many tasks as its rows need, and that number.
+
+    Loops over small tables otherwise leave a file per task, shuffle partition and step.
+    """
+    shared_folder(frame.sparkSession)
+    kept = frame.checkpoint()
+    tasks = 1 + kept.count() // rows_per_task
+    return kept.coalesce(tasks), tasks
