@@ -17,7 +17,9 @@ LG_K = 14
 
 def daily_device_sketches(facts: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Binary HLL sketch of launching devices per (product_id, date)."""
-    return facts.groupBy("product_id", "date").agg(F.hll_sketch_agg("deviceid", lg_k).alias("sketch"))
+    # Hashed, as the sketch would skip an empty id, which is a device like any other.
+    device = F.when(F.col("deviceid").isNotNull(), F.xxhash64("deviceid"))
+    return facts.groupBy("product_id", "date").agg(F.hll_sketch_agg(device, lg_k).alias("sketch"))
 
 
 def approx_daily_active_users(sketches: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ five-table join in each branch.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from appmetrics.operators import engagement, facts, paths
 from appmetrics.operators.catalogue import Catalogue, active, bounded_broadcast, key_catalogue
-from appmetrics.sources.feeds import read_feed, read_table
+from appmetrics.sources.feeds import arrived_between, collapse_copies, read_feed, read_table
 from appmetrics.sources.warehouse import checkpoint_root
 
 
@@ -33,6 +34,16 @@ class FeedSet:
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.root, name)
 
+    def arrivals(self, name: str, start=None, end=None) -> DataFrame:
+        """Feed rows that arrived in ``[start, end]``; open bounds take every row.
+
+        Copies share their arrival time, so the scan is filtered before copies are collapsed.
+        """
+        rows = self.table(name)
+        if start is not None or end is not None:
+            rows = arrived_between(rows, start or dt.datetime(1, 1, 1), end or dt.datetime(9999, 12, 31))
+        return collapse_copies(rows)
+
     @cached_property
     def launches(self) -> DataFrame:
         return self.feed("launches")

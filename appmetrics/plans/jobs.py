@@ -28,8 +28,14 @@ from pyspark.sql import functions as F
 from appmetrics.operators import dimensions as dims
 from appmetrics.operators import engagement, facts as fx, kpis, paths, retention, users
 from appmetrics.plans.feedset import FeedSet
-from appmetrics.plans.loads import FIRST_APP, LoadResult, launch_fact_table, load_feed_slice, load_launch_slice
-from appmetrics.sources.feeds import arrived_between
+from appmetrics.plans.loads import (
+    FIRST_APP,
+    LoadResult,
+    launch_fact_table,
+    load_feed_slice,
+    load_launch_slice,
+    on_dates,
+)
 from appmetrics.sources.warehouse import Warehouse
 
 PERIOD_TABLES = {
@@ -110,18 +116,13 @@ def load_facts(fs: FeedSet, wh: Warehouse, start=None, end=None) -> LoadResult:
     Open bounds take every row.  Page views, errors and events are resolved
     against every launch of the feed (loaded or not), as their fact rules say.
     """
-    def window(df: DataFrame) -> DataFrame:
-        if start is None and end is None:
-            return df
-        return arrived_between(df, start or dt.datetime(1, 1, 1), end or dt.datetime(9999, 12, 31))
-
-    result = load_launch_slice(wh, window(fs.launches), fs.keys)
+    result = load_launch_slice(wh, fs.arrivals("launches", start, end), fs.keys)
     load_feed_slice(wh, "page_view_facts",
-                    fx.page_view_facts(window(fs.page_views), fs.launches_raw, fs.keys), result)
+                    fx.page_view_facts(fs.arrivals("page_views", start, end), fs.launches_raw, fs.keys), result)
     load_feed_slice(wh, "error_facts",
-                    fx.error_facts(window(fs.error_reports), fs.launches_raw, fs.keys, keep_device=True), result)
+                    fx.error_facts(fs.arrivals("error_reports", start, end), fs.launches_raw, fs.keys, keep_device=True), result)
     load_feed_slice(wh, "event_facts",
-                    fx.event_facts(window(fs.custom_events), fs.launches_raw, fs.keys,
+                    fx.event_facts(fs.arrivals("custom_events", start, end), fs.launches_raw, fs.keys,
                                    fs.table("event_definitions")), result)
     return result
 
@@ -154,13 +155,17 @@ def summarize_dates(fs: FeedSet, wh: Warehouse, start, end) -> None:
     sessions = engagement.session_durations(pvf_r)
     wh.overwrite_partitions("session_durations", sessions, step="session_durations")
     all_sessions = wh.read("session_durations")
-    # Daily KPI rows exist for idle dates too, so these tables hold one
-    # partition per month; the range is widened to whole months.
-    m_lo, m_hi = _period_of(_as_date(start), "month"), _shift(_period_of(_as_date(end), "month"), "month", 1)
-    m_hi = m_hi - dt.timedelta(days=1)
+    # Daily KPI rows exist for idle dates too, so these tables hold one partition per
+    # month. The other dates of the first and last month are written back as stored.
+    first, last = _as_date(start), _as_date(end)
+    months = [_period_of(first, "month"), _period_of(last, "month")]
     for grain, table in (("app", "app_daily_kpis"), ("channel", "channel_daily_kpis"),
                          ("version", "version_daily_kpis")):
-        rows = kpis.daily_kpis(lf, all_sessions, grain, m_lo, m_hi).withColumn("month", F.trunc("date", "month"))
+        rows = kpis.daily_kpis(lf, all_sessions, grain, first, last).withColumn("month", F.trunc("date", "month"))
+        stored = wh.read(table)
+        if stored is not None:
+            outside = (F.col("date") < F.lit(first)) | (F.col("date") > F.lit(last))
+            rows = rows.unionByName(stored.filter(F.col("month").isin(months) & outside)).checkpoint()
         wh.overwrite_partitions(table, rows, "month", step=table)
     first_dates = wh.read(FIRST_APP).select("product_id", "deviceid", F.col("date").alias("first_date"))
     wh.overwrite_partitions("hourly_kpis", kpis.hourly_kpis(lf_r, first_dates), step="hourly_kpis")
@@ -286,21 +291,27 @@ def reprocess_late_data(fs: FeedSet, wh: Warehouse, start, end, until=None) -> L
     """Load rows that arrived in ``[start, end]`` and refresh what they changed.
 
     Summaries are recomputed from the earliest date a late row touched to
-    ``until`` (default: the latest fact date), since running totals move, and
-    every cohort period in that range is refreshed.  Late rows dated after
-    ``until`` are loaded but summarised by later runs.
+    ``until`` (default: the latest fact date) or the latest such date, since
+    running totals move. A return launch counts in the cohorts of the periods
+    before it, so these are refreshed from that many periods earlier.
     """
     result = load_facts(fs, wh, start, end)
     hi = _as_date(until) if until is not None else fact_date_bounds(wh)[1]
-    touched = {d for d in result.launch_dates | result.fact_dates if d <= hi}
+    touched = result.launch_dates | result.fact_dates
     if not touched:
         return result
-    lo = min(touched)
+    lo, hi = min(touched), max(hi, *touched)
     summarize_dates(fs, wh, lo, hi)
     for period in ("day", "week", "month"):
-        refresh_retention(fs, wh, period, lo, hi)
+        earliest = max(_period_of(lo, period), dt.date(1, 12, 31))
+        refresh_retention(fs, wh, period, _shift(earliest, period, -retention.RETENTION_DEPTH), hi)
     for period in ("week", "month"):
         refresh_active_users(wh, period, lo, hi)
+    views = wh.read("page_view_facts")
+    if views is not None and result.fact_dates:
+        wh.overwrite_partitions("page_transitions_daily", paths.daily_transitions(on_dates(views, result.fact_dates)),
+                                step="page_transitions_daily")
+    wh.replace("device_first_seen", users.device_first_seen(launch_fact_table(wh)), step="device_first_seen")
     return result
 
 
@@ -347,7 +358,7 @@ def incremental_launch_load(fs: FeedSet, wh: Warehouse, windows: list) -> DataFr
     already loaded are skipped and flags are recomputed after each window.
     """
     for start, end in windows:
-        load_launch_slice(wh, arrived_between(fs.launches, start, end), fs.keys)
+        load_launch_slice(wh, fs.arrivals("launches", start, end), fs.keys)
     lf = launch_fact_table(wh)
     return lf.select("id", "date", "product_id", "channel_id", "version", "deviceid", "isnew", "isnew_channel")
 

@@ -76,15 +76,17 @@ def load_launch_slice(wh: Warehouse, launches: DataFrame, keys: DataFrame, resul
                                                      step="append rejected_launches")
 
     shaped = fx.shape_launch_facts(classified)
+    shaped = shaped.checkpoint(eager=True)
     new_rows = unseen_rows(wh, "launch_facts", shaped).checkpoint(eager=True)
     result.appended["launch_facts"] = new_rows.count()
-    if result.appended["launch_facts"] == 0:
-        return result
 
+    # A run may have stopped after any of the writes below. So the whole slice goes into the
+    # first launches each time, which changes nothing if they hold it, and its dates are reported again.
+    result.launch_dates |= distinct_dates(shaped)
     touched = distinct_dates(new_rows)
     merged = {}
     for state, scope in SCOPES.items():
-        batch = _first_launches(new_rows, scope)
+        batch = _first_launches(shaped, scope)
         old = wh.read(state)
         if old is None:
             merged[state] = batch.checkpoint(eager=True)
@@ -96,6 +98,8 @@ def load_launch_slice(wh: Warehouse, launches: DataFrame, keys: DataFrame, resul
         merged[state] = m
 
     current = wh.read("launch_facts")
+    if not touched and all(wh.exists(state) for state in SCOPES):
+        return result
     rows = new_rows
     if current is not None:
         rows = on_dates(current, touched).select(*new_rows.columns).unionByName(new_rows)

@@ -149,7 +149,7 @@ class Warehouse:
             return self.replace(name, updates, step=step)
         columns = columns or [c for c in updates.columns if c not in keys]
         u = updates.select(*keys, *columns, F.lit(True).alias("_matched"))
-        merged = current.join(u.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns], "_matched"),
+        merged = current.withColumn("_stored", F.lit(True)).join(u.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns], "_matched"),
                               keys, "full_outer")
         out = []
         for c in current.columns:
@@ -158,13 +158,13 @@ class Warehouse:
             elif c in columns:
                 out.append(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
             else:
-                out.append(F.coalesce(F.col(c), F.lit(0).cast(current.schema[c].dataType)).alias(c))
+                absent = F.lit(0).cast(current.schema[c].dataType)
+                out.append(F.when(F.col("_stored"), F.col(c)).otherwise(absent).alias(c))
         return self.replace(name, merged.select(*out), step=step)
 
     # -- audit log ----------------------------------------------------------
     def record(self, step: str, started: dt.datetime, seconds: float, rows: int) -> None:
-        self._log.append((self.job, step, started.replace(tzinfo=None),
-                          (started + dt.timedelta(seconds=seconds)).replace(tzinfo=None), rows, round(seconds, 3)))
+        self._log.append((self.job, step, started, started + dt.timedelta(seconds=seconds), rows, round(seconds, 3)))
 
     def flush_log(self) -> None:
         """Append the steps recorded so far to the ``run_log`` table."""
