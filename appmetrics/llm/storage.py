@@ -31,11 +31,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stored(frame: DataFrame, rows_per_task: int = 500_000) -> tuple[DataFrame, int]:
-    """A checkpoint of ``frame``, read by as many tasks as its rows need, and that number.
+    """``frame`` written to the shared folder and read again by as many tasks as its rows need, and that number.
 
-    Loops over small tables otherwise leave a file per task, shuffle partition and step.
+    Loops over small tables otherwise leave a file per task, shuffle partition and step. A ``checkpoint()`` would keep
+    what the optimizer has inferred about the columns, and that grows with each step until planning takes all the time.
     """
-    shared_folder(frame.sparkSession)
-    kept = frame.checkpoint()
+    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    kept = spark.read.schema(frame.schema).parquet(folder)
     tasks = 1 + kept.count() // rows_per_task
     return kept.coalesce(tasks), tasks
