@@ -8,7 +8,7 @@ left-out rows are kept apart with the first reason they fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appmetrics.functions.text import device_or_empty, norm, strip_trailing, unknown_if_blank
@@ -80,13 +80,17 @@ def first_launch_ids(facts: DataFrame, scope: list[str], flag: str) -> DataFrame
 
 def flag_new_users(facts: DataFrame) -> DataFrame:
     """Set ``isnew`` on the first launch per (app, device) and ``isnew_channel``
-    on the first per (app, channel, device).  Joins are on the unique ``id``,
-    so they are free of device skew."""
-    app_first = first_launch_ids(facts, ["product_id"], "isnew")
-    channel_first = first_launch_ids(facts, ["product_id", "channel_id"], "isnew_channel")
-    out = facts.join(app_first, "id", "left").join(channel_first, "id", "left")
-    return out.withColumn("isnew", F.coalesce("isnew", F.lit(0))).withColumn(
-        "isnew_channel", F.coalesce("isnew_channel", F.lit(0)))
+    on the first per (app, channel, device).
+
+    A device's first launch of an app is also its first on that channel, so
+    one aggregate finds both. The join is on the unique ``id``, so it is free
+    of device skew."""
+    firsts = facts.groupBy("product_id", "channel_id", "deviceid").agg(F.min(F.struct("date", "id")).alias("first"))
+    of_app = F.min("first").over(Window.partitionBy("product_id", "deviceid"))
+    flags = firsts.withColumn("of_app", of_app).select(
+        F.col("first.id").alias("id"), (F.col("first") == F.col("of_app")).cast("int").alias("isnew"),
+        F.lit(1).alias("isnew_channel"))
+    return facts.join(flags, "id", "left").fillna(0, ["isnew", "isnew_channel"])
 
 
 def launch_facts(launches: DataFrame, keys: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def page_view_facts(page_views: DataFrame, launches: DataFrame | None, keys: Dat
 def error_facts(errors: DataFrame, launches: DataFrame, keys: DataFrame, keep_device: bool = False) -> DataFrame:
     """Active error reports whose version, OS and device name were seen in launches.
 
-    With ``keep_device`` the reporting ``deviceid`` ('' if NULL) is carried along.
+    With ``keep_device`` the reporting ``deviceid`` ('' if NULL), ``appkey`` and ``session_id`` are carried along.
     """
     k = active(keys).select(F.col("productkey").alias("appkey"), "product_id", "channel_id")
     e = (errors.join(k, "appkey", "inner")
@@ -142,7 +146,7 @@ def error_facts(errors: DataFrame, launches: DataFrame, keys: DataFrame, keep_de
             F.to_date("time").alias("date"), "time", F.col("activity").alias("page"), "title", "stacktrace",
             "isfix", F.col("os_key").alias("os_version"), F.col("device_key").alias("device")]
     if keep_device:
-        cols.append(device_or_empty("deviceid").alias("deviceid"))
+        cols += [device_or_empty("deviceid").alias("deviceid"), "appkey", "session_id"]
     return e.select(*cols)
 
 

@@ -60,6 +60,10 @@ class FeedSet:
     def error_reports(self) -> DataFrame:
         return self.feed("error_reports")
 
+    @cached_property
+    def push_registrations(self) -> DataFrame:
+        return self.feed("push_registrations")
+
     @cached_property
     def launches_raw(self) -> DataFrame:
         """Launch rows without collapsing copies; enough for distinct-member sets."""
@@ -90,10 +94,14 @@ class FeedSet:
     def classified_launches(self) -> DataFrame:
         return facts.classify_launches(self.launches, self.keys)
 
+    @cached_property
+    def loaded_launches(self) -> DataFrame:
+        """Launch facts without the new-user flags, which cost an aggregate and a join."""
+        return facts.shape_launch_facts(self.classified_launches)
+
     @cached_property
     def launch_facts(self) -> DataFrame:
-        return facts.flag_new_users(facts.shape_launch_facts(self.classified_launches)).select(
-            *facts.LAUNCH_FACT_COLUMNS)
+        return facts.flag_new_users(self.loaded_launches).select(*facts.LAUNCH_FACT_COLUMNS)
 
     @cached_property
     def rejected_launches(self) -> DataFrame:

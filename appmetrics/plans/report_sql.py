@@ -100,7 +100,7 @@ ef AS (
   SELECT e.id, k.product_id, k.channel_id, rtrim(e.version) AS version, CAST(e.time AS DATE) AS date,
          e.time, e.activity AS page, e.title, e.stacktrace, e.isfix,
          lower(rtrim(e.os_version)) AS os_version, lower(rtrim(e.device)) AS device,
-         coalesce(e.deviceid, '') AS deviceid
+         coalesce(e.deviceid, '') AS deviceid, e.appkey, e.session_id
   FROM (SELECT DISTINCT ON (id) * FROM error_reports) e
   JOIN keys k ON k.productkey = e.appkey AND k.resolvable AND k.product_active = 1 AND k.channel_active = 1
   WHERE EXISTS (SELECT 1 FROM launch_versions v
@@ -506,6 +506,84 @@ LEFT JOIN mo_last ml ON ml.product_id = apps.product_id
 LEFT JOIN mo m ON m.product_id = ml.product_id AND m.ps = ml.ps"""
 
 
+# -- errors in context, push messages, rebuilt sessions ---------------------------
+
+CRASH_CONTEXT = _with(*_ERROR_FACTS, """
+pv AS (SELECT DISTINCT ON (id) * FROM page_views),
+ce AS (SELECT DISTINCT ON (id) * FROM custom_events),
+p AS (
+  SELECT ef.id, arg_max(pv.activities, (pv.start_millis, pv.id)) AS last_page, count(*) AS pages
+  FROM ef JOIN pv ON pv.appkey = ef.appkey AND pv.session_id = ef.session_id AND pv.start_millis <= ef.time
+  GROUP BY ef.id
+),
+e AS (
+  SELECT ef.id, arg_max(ce.event_id, (ce.clientdate, ce.id)) AS last_event, count(*) AS events
+  FROM ef JOIN ce ON ce.productkey = ef.appkey AND ce.session_id = ef.session_id AND ce.clientdate <= ef.time
+  GROUP BY ef.id
+)""") + """
+SELECT ef.id, ef.product_id, ef.title, p.last_page, e.last_event, coalesce(p.pages, 0) AS pages,
+       coalesce(e.events, 0) AS events
+FROM ef LEFT JOIN p ON p.id = ef.id LEFT JOIN e ON e.id = ef.id"""
+
+ERROR_FACTS_BY_DEVICE = _with(*_LAUNCH_FACTS, _LAUNCH_VERSIONS, _EF, """
+d AS (SELECT deviceid, date, count(*) AS errors FROM ef GROUP BY ALL),
+t AS (
+  SELECT d.*,
+         (SELECT count(*) FROM ef WHERE ef.deviceid = d.deviceid AND ef.date <= d.date) AS errors_to_date,
+         (SELECT count(*) FROM lf WHERE lf.deviceid = d.deviceid AND lf.date <= d.date) AS launches_to_date,
+         (SELECT min(lf.date) FROM lf WHERE lf.deviceid = d.deviceid) AS first_launch
+  FROM d
+),
+r AS (SELECT *, CASE WHEN launches_to_date > 0 THEN errors_to_date / launches_to_date END AS rate FROM t)""") + """
+SELECT *, rank() OVER (PARTITION BY date ORDER BY rate DESC NULLS LAST) AS rank FROM r"""
+
+DEVICE_PUSH_MAP = """
+SELECT deviceid, pushid, min(insertdate) AS first_seen, max(insertdate) AS last_seen, count(DISTINCT id) AS registrations
+FROM push_registrations WHERE deviceid <> '' AND pushid <> '' GROUP BY deviceid, pushid"""
+
+REENGAGEMENT_AUDIENCE = _with(*_LAUNCH_FACTS, """
+r AS (
+  SELECT DISTINCT k.product_id, pr.id, pr.deviceid, pr.pushid, pr.insertdate
+  FROM push_registrations pr JOIN app_keys k ON k.productkey = pr.appkey
+  WHERE pr.deviceid <> '' AND pr.pushid <> '' AND pr.insertdate < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+),
+owned AS (
+  SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY product_id, pushid ORDER BY insertdate DESC, id DESC) = 1
+),
+cur AS (
+  SELECT * FROM owned
+  QUALIFY row_number() OVER (PARTITION BY product_id, deviceid ORDER BY insertdate DESC, id DESC) = 1
+),
+idle AS (
+  SELECT product_id, deviceid, max(date) AS last_date FROM lf WHERE date <= DATE '2026-06-30' GROUP BY ALL
+)""") + """
+SELECT idle.product_id, idle.deviceid, cur.pushid, idle.last_date,
+       CAST(DATE '2026-06-30' - idle.last_date AS INTEGER) AS idle_days
+FROM idle JOIN cur ON cur.product_id = idle.product_id AND cur.deviceid = idle.deviceid
+WHERE DATE '2026-06-30' - idle.last_date > 30"""
+
+DEVICE_SESSIONS = """
+WITH a AS (
+  SELECT DISTINCT 'l' AS kind, id, productkey AS k, deviceid, date AS s, date AS e FROM launches
+  UNION ALL SELECT DISTINCT 'p', id, appkey, deviceid, start_millis, greatest(start_millis, end_millis) FROM page_views
+  UNION ALL SELECT DISTINCT 'e', id, productkey, deviceid, clientdate, clientdate FROM custom_events
+  UNION ALL SELECT DISTINCT 'x', id, appkey, deviceid, time, time FROM error_reports
+),
+b AS (SELECT a.*, product_id, coalesce(deviceid, '') AS dev FROM a JOIN app_keys ON productkey = a.k),
+c AS (
+  SELECT *, max(e) OVER (PARTITION BY product_id, dev ORDER BY s, kind, id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM b
+),
+n AS (
+  SELECT *, sum(CASE WHEN latest IS NULL OR s > latest + INTERVAL 30 SECONDS THEN 1 ELSE 0 END)
+            OVER (PARTITION BY product_id, dev ORDER BY s, kind, id ROWS UNBOUNDED PRECEDING) AS number FROM c
+)
+SELECT product_id, dev AS deviceid, min(s) AS session_start, max(e) AS session_end,
+       count(*) FILTER (kind = 'l') AS launches, count(*) FILTER (kind = 'p') AS page_views,
+       count(*) FILTER (kind = 'e') AS events, count(*) FILTER (kind = 'x') AS errors
+FROM n GROUP BY product_id, dev, number"""
+
+
 # Report name -> reference statement.
 REPORT_SQL = {
     "read_launches": READ_LAUNCHES,
@@ -548,5 +626,10 @@ REPORT_SQL = {
     "weekly_channel_active_users": WEEKLY_CHANNEL_ACTIVE_USERS,
     "monthly_channel_active_users": MONTHLY_CHANNEL_ACTIVE_USERS,
     "active_users_snapshot": ACTIVE_USERS_SNAPSHOT,
+    "crash_context": CRASH_CONTEXT,
+    "error_facts_by_device": ERROR_FACTS_BY_DEVICE,
+    "device_push_map": DEVICE_PUSH_MAP,
+    "reengagement_audience": REENGAGEMENT_AUDIENCE,
+    "device_sessions": DEVICE_SESSIONS,
     "incremental_launch_load": LAUNCH_FACT_FLAGS,
 }

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmetrics.operators import activity, crashes, engagement, kpis, paths, push, retention, sketches, users
 from appmetrics.operators import dimensions as dims
-from appmetrics.operators import engagement, kpis, paths, retention, sketches, users
 from appmetrics.operators.alerts import usage_alerts as _usage_alerts
+from appmetrics.operators.catalogue import bounded_broadcast
 from appmetrics.operators.funnels import default_funnels, event_funnels as _event_funnels, resolve_events
 from appmetrics.plans.feedset import FeedSet
 
@@ -83,7 +84,7 @@ def dim_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return dims.dim_date(FeedSet(spark, root).launch_facts)
+    return dims.dim_date(FeedSet(spark, root).loaded_launches)
 
 
 # -- facts ------------------------------------------------------------------
@@ -100,7 +101,7 @@ def page_view_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_facts(spark: SparkSession, root: str) -> DataFrame:
-    return FeedSet(spark, root).error_facts.drop("deviceid")
+    return FeedSet(spark, root).error_facts.drop("deviceid", "appkey", "session_id")
 
 
 def event_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,13 +110,40 @@ def event_facts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- devices ----------------------------------------------------------------
 def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return users.device_first_seen(FeedSet(spark, root).launch_facts)
+    return users.device_first_seen(FeedSet(spark, root).loaded_launches)
 
 
 def device_user_map(spark: SparkSession, root: str) -> DataFrame:
     return users.device_user_map(FeedSet(spark, root).launches)
 
 
+def device_push_map(spark: SparkSession, root: str) -> DataFrame:
+    return push.device_push_map(FeedSet(spark, root).push_registrations)
+
+
+def reengagement_audience(spark: SparkSession, root: str, as_of: str = "2026-06-30") -> DataFrame:
+    fs = FeedSet(spark, root)
+    return push.reengagement_audience(fs.loaded_launches, fs.push_registrations, bounded_broadcast(fs.table("app_keys")),
+                                      as_of)
+
+
+def device_sessions(spark: SparkSession, root: str) -> DataFrame:
+    fs = FeedSet(spark, root)
+    return activity.device_sessions(fs.launches, fs.page_views, fs.custom_events, fs.error_reports,
+                                    bounded_broadcast(fs.table("app_keys")))
+
+
+# -- errors -------------------------------------------------------------------
+def crash_context(spark: SparkSession, root: str) -> DataFrame:
+    fs = FeedSet(spark, root)
+    return crashes.crash_context(fs.error_facts, fs.page_views, fs.custom_events)
+
+
+def error_facts_by_device(spark: SparkSession, root: str) -> DataFrame:
+    fs = FeedSet(spark, root)
+    return crashes.errors_by_device(fs.error_facts, fs.loaded_launches)
+
+
 # -- daily and hourly KPIs ----------------------------------------------------
 def app_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     fs = FeedSet(spark, root)
@@ -133,7 +161,7 @@ def version_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.hourly_kpis(FeedSet(spark, root).launch_facts)
+    return kpis.hourly_kpis(FeedSet(spark, root).loaded_launches)
 
 
 # -- engagement -------------------------------------------------------------
@@ -146,7 +174,7 @@ def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def launch_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.launch_frequency(FeedSet(spark, root).launch_facts)
+    return engagement.launch_frequency(FeedSet(spark, root).loaded_launches)
 
 
 def page_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +224,7 @@ def error_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def error_rate_by_version(spark: SparkSession, root: str) -> DataFrame:
     fs = FeedSet(spark, root)
-    return engagement.error_rate_by_version(fs.error_facts, fs.launch_facts)
+    return engagement.error_rate_by_version(fs.error_facts, fs.loaded_launches)
 
 
 # -- retention and active users ----------------------------------------------
@@ -216,33 +244,33 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return retention.active_users(FeedSet(spark, root).launch_facts, "week")
+    return retention.active_users(FeedSet(spark, root).loaded_launches, "week")
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return retention.active_users(FeedSet(spark, root).launch_facts, "month")
+    return retention.active_users(FeedSet(spark, root).loaded_launches, "month")
 
 
 def weekly_channel_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return retention.active_users(FeedSet(spark, root).launch_facts, "week", by_channel=True)
+    return retention.active_users(FeedSet(spark, root).loaded_launches, "week", by_channel=True)
 
 
 def monthly_channel_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return retention.active_users(FeedSet(spark, root).launch_facts, "month", by_channel=True)
+    return retention.active_users(FeedSet(spark, root).loaded_launches, "month", by_channel=True)
 
 
 def active_users_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    f = FeedSet(spark, root).launch_facts
+    f = FeedSet(spark, root).loaded_launches
     return retention.active_users_snapshot(retention.active_users(f, "week"), retention.active_users(f, "month"), f)
 
 
 # -- estimates, funnels, alerts ---------------------------------------------
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_daily_active_users(sketches.daily_device_sketches(FeedSet(spark, root).launch_facts))
+    return sketches.approx_daily_active_users(sketches.daily_device_sketches(FeedSet(spark, root).loaded_launches))
 
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_monthly_active_users(sketches.daily_device_sketches(FeedSet(spark, root).launch_facts))
+    return sketches.approx_monthly_active_users(sketches.daily_device_sketches(FeedSet(spark, root).loaded_launches))
 
 
 def event_funnels(spark: SparkSession, root: str) -> DataFrame:

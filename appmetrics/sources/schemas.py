@@ -47,6 +47,10 @@ ERROR_REPORTS = _schema(
     ("deviceid", S), ("insertdate", TS),
 )
 
+PUSH_REGISTRATIONS = _schema(
+    ("id", L), ("deviceid", S), ("pushid", S), ("appkey", S), ("useridentifier", S), ("insertdate", TS),
+)
+
 PRODUCTS = _schema(
     ("id", L), ("name", S), ("description", S), ("date", NTZ), ("user_id", L),
     ("product_platform", L), ("category", L), ("active", I),
@@ -77,6 +81,7 @@ FEEDS = {
     "page_views": (PAGE_VIEWS, "start_millis"),
     "custom_events": (CUSTOM_EVENTS, "clientdate"),
     "error_reports": (ERROR_REPORTS, "time"),
+    "push_registrations": (PUSH_REGISTRATIONS, "insertdate"),
 }
 
 CATALOGUE = {

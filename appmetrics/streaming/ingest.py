@@ -192,7 +192,7 @@ class StreamingWarehouse:
                                   F.lit(0).cast("bigint").alias("duration"))
 
     def _refresh_app_kpis(self, lf: DataFrame, lo: dt.date) -> None:
-        """Rewrite app KPI months from ``lo`` to the latest date; running totals
+        """Rewrite app KPI years from ``lo`` to the latest date; running totals
         from ``lo`` on move, and a later latest date adds rows to every app."""
         sessions = self.sessions(lf)
         hi = lf.select("date").unionByName(sessions.select("date")).agg(F.max("date")).first()[0]
@@ -201,10 +201,10 @@ class StreamingWarehouse:
             old_hi = stored.agg(F.max("date")).first()[0]
             if old_hi is not None and hi > old_hi:
                 lo = min(lo, old_hi + dt.timedelta(days=1))
-        lo = lo.replace(day=1)
-        rows = kpis.daily_kpis(lf, sessions, "app", lo, hi).withColumn("month", F.trunc("date", "month"))
-        self.wh.overwrite_partitions("app_daily_kpis", rows, "month", step="app_daily_kpis")
+        lo = lo.replace(month=1, day=1)
+        rows = kpis.daily_kpis(lf, sessions, "app", lo, hi).withColumn("year", F.year("date"))
+        self.wh.overwrite_partitions("app_daily_kpis", rows, "year", step="app_daily_kpis")
 
     def table(self, name: str) -> DataFrame | None:
         got = self.wh.read(name)
-        return None if got is None else (got.drop("month") if name == "app_daily_kpis" else got)
+        return None if got is None else (got.drop("year") if name == "app_daily_kpis" else got)
