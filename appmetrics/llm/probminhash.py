@@ -9,7 +9,7 @@ Equal texts are one node from there on. Nodes that agree in a whole band of regi
 never emits all its pairs: members are compared with a few leaders only, by their registers and then exactly, by the Jaccard
 similarity of their shingles. First the leader is the member with most company, which in a group
 of copies is the one next to all others. Then leaders are drawn anew, and compared with members not yet joined to
-them, until a round joins nothing more.
+them, until several rounds in a row join nothing more.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from appmetrics.llm.words import BASE, _powers, mix, runs, whole_runs, word_hash
 SHINGLE, BANDS, ROWS = 5, 30, 5
 #: Leaders that a bucket draws in each round.
 LEADERS = 2
+#: Rounds in a row that must join nothing before the search ends; one may miss a rare link by chance.
+QUIET_ROUNDS = 3
 SIGNED = "doc_id long, first long, second long, bands array<long>, registers array<byte>"
 
 
@@ -146,14 +148,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     verified = lambda pairs: _similar(_similar(pairs, registers, "registers", _agreement, similarity - 0.13),
                                       sets, "shingles", _jaccard, similarity)
     ranked = entries.join(company, "node")
-    leaders = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).alias("leader"))
-    pairs = entries.join(leaders, "key").groupBy(F.col("node").alias("a")).agg(F.max("leader").alias("leader")).select(
-        "a", F.col("leader.node").alias("b")).filter("a != b")
+    leaders = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).getField("node").alias("b"))
+    pairs = entries.join(leaders, "key").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
     links, _ = stored(verified(pairs.coalesce(tasks)))
-    turn = 0
-    while True:
+    roots = components(links)
+    turn = quiet = 0
+    while quiet < QUIET_ROUNDS:
         turn += 1
-        roots = components(links)
         rooted = entries.join(roots, "node", "left").select(
             "key", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("node", F.lit(turn)).alias("draw")).coalesce(tasks)
         # In a bucket, one member stands for all that are joined already.
@@ -165,8 +166,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         more, _ = stored(verified(pairs.coalesce(tasks)))
         if more.isEmpty():
-            break
-        links = links.union(more)
+            quiet += 1
+        else:
+            quiet, links = 0, links.union(more)
+            roots = components(links)
     of_text = texts.select("first", "second", F.col("one.doc_id").alias("node")).join(roots, "node", "left").select(
         "first", "second", F.coalesce("root", "node").alias("class_id"))
     return signed.join(of_text, ["first", "second"], "left").select(
