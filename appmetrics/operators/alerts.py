@@ -16,9 +16,13 @@ def app_daily_launches(launches: DataFrame, app_keys: DataFrame, products: DataF
 
 
 def usage_alerts(launches: DataFrame, app_keys: DataFrame, products: DataFrame,
-                 window_days: int = 7, threshold: float = 0.5) -> DataFrame:
+                 window_days: int = 7, threshold: float = 0.5, spread: float = 4.0) -> DataFrame:
     """Days where launches differ from the mean of the previous ``window_days``
-    days (idle days count as 0) by more than ``threshold`` as a fraction.
+    days (idle days count as 0) by more than ``threshold`` as a fraction, and by
+    more than ``spread`` standard deviations of a random count of that size.
+
+    The second test keeps apps with few launches a day quiet, whose counts vary
+    by half without any cause. Counts below one a day are taken to vary like one.
 
     Only days with a full trailing window and a positive expectation are
     judged.  Columns: product_id, date, actual, expected, deviation.
@@ -32,6 +36,8 @@ def usage_alerts(launches: DataFrame, app_keys: DataFrame, products: DataFrame,
     rows = rows.withColumn("expected", F.sum("actual").over(w) / F.lit(float(window_days)))
     rows = rows.filter(F.col("date") >= F.date_add("lo", window_days)).filter(F.col("expected") > 0)
     rows = rows.withColumn("deviation", (F.col("actual") - F.col("expected")) / F.col("expected"))
-    return rows.filter(F.abs("deviation") > threshold).select(
+    usual = F.sqrt(F.greatest("expected", F.lit(1.0)) * (1 + 1 / window_days))
+    unusual = F.abs(F.col("actual") - F.col("expected")) > spread * usual
+    return rows.filter((F.abs("deviation") > threshold) & unusual).select(
         "product_id", "date", F.col("actual").cast("bigint").alias("actual"),
         F.col("expected").cast("double").alias("expected"), F.col("deviation").cast("double").alias("deviation"))

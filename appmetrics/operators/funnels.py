@@ -55,7 +55,8 @@ def event_funnels(events: DataFrame, funnels: DataFrame, steps: DataFrame) -> Da
         cand = (tagged.filter(F.col("step") == k)
                 .join(reached.withColumnRenamed("reached_at", "prev_at"), key, "inner")
                 .filter(F.col("clientdate") >= F.col("prev_at")))
-        reached = cand.groupBy(*key).agg(F.min("clientdate").alias("reached_at"))
+        # Written at each step, so that a step does not repeat all steps before it.
+        reached = cand.groupBy(*key).agg(F.min("clientdate").alias("reached_at")).checkpoint(eager=True)
         counts.append(reached.groupBy("funnel_id", "product_id").agg(F.count(F.lit(1)).alias("devices"))
                       .withColumn("step", F.lit(k)))
     out = counts[0]

@@ -67,6 +67,27 @@ def test_funnels_match_brute_force(spark):
     assert all(v[1] == v[0] * 2.5 for v in got.values())
 
 
+def test_alerts_tell_a_surge_from_chance(spark):
+    # Made-up launches: a busy app that triples on its last day, and a small one that goes from 1 to 3.
+    day = dt.datetime(2025, 1, 1)
+    rows = [(key, day + dt.timedelta(days=d)) for key, usual in (("busy", 40), ("small", 1)) for d in range(9)
+            for _ in range(usual * (3 if d == 8 else 1))]
+    launches = spark.createDataFrame(rows, "productkey string, date timestamp_ntz")
+    keys = spark.createDataFrame([("busy", 1), ("small", 2)], "productkey string, product_id bigint")
+    products = spark.createDataFrame([(1, 1), (2, 1)], "id bigint, active int")
+    got = alerts.usage_alerts(launches, keys, products).collect()
+    assert [(r.product_id, r.date, r.actual) for r in got] == [(1, dt.date(2025, 1, 9), 120)]
+
+
+def test_estimates_are_exact_for_few_devices_and_count_the_empty_id(spark):
+    # Made-up launches over two days of one month, one of them without a device id.
+    facts = spark.createDataFrame([(1, dt.date(2025, 1, d), x) for d, x in ((1, ""), (1, "a"), (2, ""), (2, "b"))],
+                                  "product_id bigint, date date, deviceid string")
+    days = sketches.daily_device_sketches(facts)
+    assert [round(r.startusers_estimate) for r in sketches.approx_daily_active_users(days).collect()] == [2, 2]
+    assert [round(r.activeusers_estimate) for r in sketches.approx_monthly_active_users(days).collect()] == [3]
+
+
 def test_usage_alerts_match_brute_force(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     fs = FeedSet(spark, root)
@@ -81,7 +102,8 @@ def test_usage_alerts_match_brute_force(spark, data_dir):
         while d <= hi:
             expected = sum(counts.get(d - dt.timedelta(days=i), 0) for i in range(1, 8)) / 7.0
             actual = counts.get(d, 0)
-            if expected > 0 and abs(actual - expected) / expected > 0.5:
+            usual = (max(expected, 1.0) * 8 / 7) ** 0.5
+            if expected > 0 and abs(actual - expected) / expected > 0.5 and abs(actual - expected) > 4 * usual:
                 want.append((app, d, actual))
             d += dt.timedelta(days=1)
     got_rows = sorted((int(r.product_id), r.date, int(r.actual)) for r in got.itertuples())
