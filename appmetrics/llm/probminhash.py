@@ -1,9 +1,9 @@
 """Near-duplicate classes from ProbMinHash signatures.
 
-A text is the set of its five-word shingles, with weights that grow with the logarithm of their number. Each
-shingle is a Poisson process whose rate is its weight: its arrivals fall on random registers, and each register keeps the
+A text is the set of its five-word shingles, each with the same weight, so how often a passage repeats doesn't
+count. Each shingle is a Poisson process: its arrivals fall on random registers, and each register keeps the
 shingle that came first. A shingle stops once its next arrival is later than all registers. Two texts
-agree in a register with the probability of their probability Jaccard similarity.
+agree in a register with the probability of their Jaccard similarity.
 
 Equal texts are one node from there on. Nodes that agree in a whole band of registers share a bucket. A bucket
 never emits all its pairs: members are compared with a few leaders only, by their registers and then exactly, by the Jaccard
@@ -34,8 +34,8 @@ QUIET_ROUNDS = 3
 SIGNED = "doc_id long, first long, second long, bands array<long>, registers array<byte>"
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, shingle, count), each pair once; a text of one to four words is a single shingle."""
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, shingle), each pair once; a text of one to four words is a single shingle."""
     hashes, starts = word_hashes(texts)
     lengths = np.diff(starts)
     of = np.repeat(np.arange(len(texts)), lengths)
@@ -48,14 +48,14 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((found, text))
     text, found = text[order], found[order]
     first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (found[1:] != found[:-1]))[:len(text)])
-    return text[first], found[first], np.diff(np.append(first, len(text)))
+    return text[first], found[first]
 
 
 def sequence_hash(hashes: np.ndarray, salt: int = 0) -> np.uint64:
     return mix(np.array([(mix(hashes + np.uint64(salt)) * _powers(len(hashes))[0]).sum()], np.uint64))[0]
 
 
-def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int, registers: int) -> np.ndarray:
+def signatures(text: np.ndarray, shingle: np.ndarray, n: int, registers: int) -> np.ndarray:
     """For each of ``n`` texts, the shingle that arrives first in each register; 0 for a text without shingles."""
     first = np.full(n * registers, np.inf)
     winner = np.zeros(n * registers, np.uint64)
@@ -65,9 +65,9 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n: int
     while len(shingle):
         step += 1
         random = mix(shingle + np.uint64(step * int(BASE) % (1 << 64)))
-        time = time - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53) / weight
+        time = time - np.log(((random >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53)
         going = time < latest[text]
-        text, shingle, weight, time, random = (x[going] for x in (text, shingle, weight, time, random))
+        text, shingle, time, random = (x[going] for x in (text, shingle, time, random))
         at = text * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, at, time)
         won = first[at] == time
@@ -82,9 +82,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             n = part.num_rows
-            text, found, count = shingles(part["text"])
+            text, found = shingles(part["text"])
             hashes, starts = word_hashes(part["text"])
-            won = signatures(text, found, 1 + np.log2(count), n, BANDS * ROWS)
+            won = signatures(text, found, n, BANDS * ROWS)
             keys = np.zeros((n, BANDS), np.uint64)
             for k in range(ROWS):
                 keys = mix(keys + won[:, k::ROWS] + BASE * np.arange(BANDS, dtype=np.uint64))
@@ -101,7 +101,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            text, found, _ = shingles(part["text"])
+            text, found = shingles(part["text"])
             ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part["node"], pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))],

@@ -30,6 +30,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the shared folder and read again, so that values drawn for its rows stay as they are."""
+    folder = new_folder(frame.sparkSession, "rows")
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def stored(frame: DataFrame, rows_per_task: int = 500_000) -> tuple[DataFrame, int]:
     """``frame`` written to the shared folder and read again by as many tasks as its rows need, and that number.
 
