@@ -6,10 +6,12 @@ shingle that came first. A shingle stops once its next arrival is later than all
 agree in a register with the probability of their Jaccard similarity.
 
 Equal texts are one node from there on. Nodes that agree in a whole band of registers share a bucket. A bucket
-never emits all its pairs: members are compared with a few leaders only, by their registers and then exactly, by the Jaccard
-similarity of their shingles. First the leader is the member with most company, which in a group
+never emits all its pairs. Members are first compared with a few leaders only, by their registers and then exactly, by the
+Jaccard similarity of their shingles. First the leader is the member with most company, which in a group
 of copies is the one next to all others. Then leaders are drawn anew, and compared with members not yet joined to
-them, until several rounds in a row join nothing more.
+them, until a round joins nothing. That leaves few components, but may miss links in crowded buckets. So members of
+buckets that still hold several components are last compared across these wherever one of their rarest shingles is
+the same, which holds for all that are similar enough.
 """
 
 from __future__ import annotations
@@ -23,15 +25,20 @@ from pyspark.sql import functions as F
 
 from appmetrics.llm.components import components
 from appmetrics.llm.encoding import slices
-from appmetrics.llm.storage import shared_folder, stored
+from appmetrics.llm.storage import shared_folder, stored, written
 from appmetrics.llm.words import BASE, _powers, mix, runs, whole_runs, word_hashes
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
 #: Leaders that a bucket draws in each round.
 LEADERS = 2
-#: Rounds in a row that must join nothing before the search ends; one may miss a rare link by chance.
-QUIET_ROUNDS = 3
-SIGNED = "doc_id long, first long, second long, bands array<long>, registers array<byte>"
+#: Registers err by 0.033 at a similarity of 0.8; nine times that is left for them.
+MARGIN = 0.3
+#: Shingles in more texts than this are counted to tell which are rare; all others count as equally rare.
+RARE = 4
+#: Stands for a missing ``doc_id``, after all others.
+NO_ID = (1 << 63) - 1
+NODE = "node struct<doc_id: long, row: long>"
+SIGNED = f"{NODE}, first long, second long, bands array<long>, registers array<byte>"
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +100,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      for salt in (1, 2)]
             lists = lambda x, kind: pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel().view(kind)))
-            columns = [part["doc_id"], *[pa.array(x.view(np.int64), mask=blank) for x in whole],
+            columns = [part["node"], *[pa.array(x.view(np.int64), mask=blank) for x in whole],
                        lists(keys, np.int64), lists(won.astype(np.uint8), np.int8)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "second", "bands", "registers"])
+            yield pa.RecordBatch.from_arrays(columns, ["node", "first", "second", "bands", "registers"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,35 +132,63 @@ def _agreement(a, b):
     return same / (BANDS * ROWS)
 
 
-def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, class_id) for every row; ``class_id`` is the smallest ``doc_id`` of its class.
+def _across(entries: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of nodes with different roots; all that share a bucket and are similar enough are among them.
 
-    A class is what links of ``similarity`` or more join, directly or over others. Rows that share a ``doc_id`` are one
-    document. Texts without words, and rows without an id, are alike to none: they keep their own id as class.
+    Two sets of that similarity have a shingle in common even if each keeps only the first of its shingles, in any
+    order that is the same for all, and drops as many as both must share, less one. With rare shingles
+    first, few other pairs have one. From the first they share, both must have enough left to be similar.
     """
-    shared_folder(documents.sparkSession)
-    signed = documents.select("doc_id", "text").mapInArrow(_signed, SIGNED).checkpoint()
-    usable = signed.filter("doc_id is not null and first is not null")
-    texts = usable.groupBy("first", "second").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
-    entries = texts.select(F.col("one.doc_id").alias("node"), F.explode("one.bands").alias("key"))
+    rooted = entries.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    nodes, _ = stored(rooted.join(mixed.select("key"), "key").select("node", "root").distinct())
+    spread = nodes.join(sets, "node").select("node", "root", F.explode("shingles").alias("shingle"))
+    common, _ = stored(spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > RARE))
+    ordered = spread.join(common, "shingle", "left").groupBy("node", "root").agg(F.sort_array(F.collect_list(
+        F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "shingle"))).alias("all")).withColumn("size", F.size("all"))
+    first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6).cast("int") + 1
+    held, _ = stored(ordered.select("node", "root", "size", F.posexplode(F.slice("all", F.lit(1), first)).alias("at", "one")).select(
+        "node", "root", "size", (F.col("size") - F.col("at")).alias("left"), "one.shingle"))
+    # One of each pair is outside the component that holds a shingle most often, so that one's own pairs are never made.
+    shares = held.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "root")).getField("root").alias("main"), F.count(F.lit(1)).alias("roots")).filter("roots > 1")
+    contested, _ = stored(held.join(shares, "shingle").select("shingle", "node", "root", "size", "left", "main"))
+    one, other = contested.filter("root != main").alias("x"), contested.alias("y")
+    return one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & (
+        F.least("x.left", "y.left") >= (F.col("x.size") + F.col("y.size")) * (similarity / (1 + similarity)) - 1e-6)).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _with_nodes(documents: DataFrame) -> DataFrame:
+    """(node, document) for every row; nodes order by ``doc_id``. Written once, so that they stay the same."""
+    node = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                    F.monotonically_increasing_id().alias("row"))
+    return written(documents.select(node.alias("node"), F.struct(*documents.columns).alias("document")))
+
+
+def _classes(rows: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) for every row of ``rows`` (node, text); ``root`` is the smallest node of its class, null without words."""
+    shared_folder(rows.sparkSession)
+    signed = rows.select("node", "text").mapInArrow(_signed, SIGNED).checkpoint()
+    usable = signed.filter("first is not null")
+    texts = usable.groupBy("first", "second").agg(F.min(F.struct("node", "bands")).alias("one"))
+    entries = texts.select("one.node", F.explode("one.bands").alias("key"))
     crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     entries, tasks = stored(entries.join(crowded, "key"))
     company = entries.groupBy("node").agg(F.sum("members").alias("company"))
-    registers = usable.select(F.col("doc_id").alias("node"), "registers").join(company.select("node"), "node")
-    registers, _ = stored(registers.dropDuplicates(["node"]), 50_000)
-    wanted = documents.select(F.col("doc_id").alias("node"), "text").join(company.select("node"), "node")
-    sets, _ = stored(wanted.mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]), 10_000)
+    registers, _ = stored(usable.select("node", "registers").join(company.select("node"), "node"), 50_000)
+    wanted = rows.select("node", "text").join(company.select("node"), "node")
+    sets, _ = stored(wanted.mapInArrow(_shingled, f"{NODE}, shingles array<long>"), 10_000)
 
-    # Registers err by 0.033 at a similarity of 0.8; four times that is left for them.
-    verified = lambda pairs: _similar(_similar(pairs, registers, "registers", _agreement, similarity - 0.13),
+    verified = lambda pairs: _similar(_similar(pairs, registers, "registers", _agreement, similarity - MARGIN),
                                       sets, "shingles", _jaccard, similarity)
     ranked = entries.join(company, "node")
     leaders = ranked.groupBy("key").agg(F.max(F.struct("company", "node")).getField("node").alias("b"))
     pairs = entries.join(leaders, "key").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
     links, _ = stored(verified(pairs.coalesce(tasks)))
     roots = components(links)
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
+    turn, joined = 0, True
+    while joined:
         turn += 1
         rooted = entries.join(roots, "node", "left").select(
             "key", "node", F.coalesce("root", "node").alias("root"), F.xxhash64("node", F.lit(turn)).alias("draw")).coalesce(tasks)
@@ -165,15 +200,28 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         pairs = apart.join(drawn, "key").filter("root != leader.root").select(
             F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         more, _ = stored(verified(pairs.coalesce(tasks)))
-        if more.isEmpty():
-            quiet += 1
-        else:
-            quiet, links = 0, links.union(more)
+        joined = not more.isEmpty()
+        if joined:
+            links = links.union(more)
             roots = components(links)
-    of_text = texts.select("first", "second", F.col("one.doc_id").alias("node")).join(roots, "node", "left").select(
-        "first", "second", F.coalesce("root", "node").alias("class_id"))
-    return signed.join(of_text, ["first", "second"], "left").select(
-        "doc_id", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("class_id")), "doc_id").alias("class_id"))
+    last, _ = stored(verified(_across(entries, roots, sets, similarity)))
+    if not last.isEmpty():
+        roots = components(links.union(last))
+    of_text = texts.select("first", "second", F.col("one.node").alias("node")).join(roots, "node", "left").select(
+        "first", "second", F.coalesce("root", "node").alias("root"))
+    return signed.select("node", "first", "second").join(of_text, ["first", "second"], "left").select("node", "root")
+
+
+def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, class_id) for every row; ``class_id`` is the smallest ``doc_id`` of its class.
+
+    A class is what links of ``similarity`` or more join, directly or over others. Every row counts for itself, also if
+    it repeats a ``doc_id`` or has none. Texts without words are alike to none: they keep their own id as class.
+    """
+    known = lambda column: F.nullif(F.col(column), F.lit(NO_ID))
+    rows = _with_nodes(documents.select("doc_id", "text"))
+    return _classes(rows.select("node", "document.text"), similarity).select(
+        known("node.doc_id").alias("doc_id"), F.coalesce(known("root.doc_id"), known("node.doc_id")).alias("class_id"))
 
 
 def keep_one(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
