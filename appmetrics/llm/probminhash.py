@@ -225,6 +225,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def keep_one(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``documents`` without those whose class has a smaller ``doc_id``. Rows without an id stay."""
-    others = near_duplicates(documents, similarity).filter("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """One row of each class of ``documents``, that with the smallest ``doc_id``. Texts without words all stay."""
+    rows = _with_nodes(documents)
+    others = _classes(rows.select("node", "document.text"), similarity).filter("node != root").select("node.row")
+    return rows.select("node.row", "document").join(others, "row", "left_anti").select("document.*")
