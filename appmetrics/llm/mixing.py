@@ -20,17 +20,32 @@ def uniform(*columns, seed: int):
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0 ** -53)
 
 
-def tempered_rates(documents: DataFrame, source: str, exponent: float, size: float = 1.0, highest: float = 8.0):
-    """(source, rate) for weights in proportion to each source's bytes to the power ``exponent``.
+def tempered_rates(documents: DataFrame, source: str, exponent: float, size: float = 1.0,
+                   highest: float | None = None) -> DataFrame:
+    """(source, rate, short) for weights in proportion to each source's bytes to the power ``exponent``.
 
     1 keeps the corpus as it is and 0 gives all sources equal parts. ``size`` is the mix's size over the
-    corpus's. No source is repeated more than ``highest`` times on average.
+    corpus's. With ``highest``, no source is repeated more often on average. What such a source lacks goes to the others
+    by their weights, so the mix keeps its size unless all are at the limit. ``short`` marks sources at the limit.
     """
     sizes = documents.groupBy(F.col(source).alias("source")).agg(
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("double").alias("bytes"))
-    total = sizes.agg(F.sum("bytes").alias("bytes"), F.sum(F.pow("bytes", F.lit(exponent))).alias("weight")).first()
-    rate = F.pow("bytes", F.lit(exponent - 1)) * F.lit(size * (total.bytes or 1) / (total.weight or 1))
-    return sizes.select("source", F.least(rate, F.lit(highest)).alias("rate"))
+    sizes = sizes.withColumn("weight", F.pow("bytes", F.lit(exponent)))
+    total = sizes.agg(F.sum("bytes").alias("bytes"), F.sum("weight").alias("weight")).first()
+    wanted = size * (total.bytes or 1)
+    scale = wanted / (total.weight or 1)
+    rate = lambda scale: F.col("weight") / F.col("bytes") * F.lit(scale)
+    if highest is None:
+        return sizes.select("source", rate(scale).alias("rate"), F.lit(False).alias("short"))
+    # Each step raises the scale, so a source at the limit stays there.
+    limited = -1
+    while True:
+        short = rate(scale) > highest
+        now = sizes.agg(F.count_if(short).alias("n"), F.sum(F.when(short, F.col("bytes"))).alias("bytes"),
+                        F.sum(F.when(~short, F.col("weight"))).alias("weight")).first()
+        if now.n == limited or not now.weight:
+            return sizes.select("source", F.least(rate(scale), F.lit(float(highest))).alias("rate"), short.alias("short"))
+        limited, scale = now.n, max(scale, (wanted - highest * (now.bytes or 0)) / now.weight)
 
 
 def replicate(documents: DataFrame, rates: DataFrame, source: str = "source", seed: int = 17) -> DataFrame:
