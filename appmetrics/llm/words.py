@@ -23,6 +23,9 @@ SPACE_SEPARATED[[9, 10, 11, 12, 13, 32]] = 0
 LETTERS = np.zeros(256, dtype=np.uint16)
 LETTERS[128:] = np.arange(128, 256)
 LETTERS[ord("a"):ord("z") + 1] = LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
+#: The same with digits.
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[ord("0"):ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
