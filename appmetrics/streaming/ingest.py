@@ -1,4 +1,4 @@
-"""Stream launches and page views into the warehouse and keep summaries current.
+"""Stream launches, page views, custom events and error reports into the warehouse and keep summaries current.
 
 Feeds land as Parquet files in one folder per feed.  Each folder is read as a
 file stream with the feed's declared schema and processed with
@@ -16,6 +16,9 @@ What a batch changes is first recorded in a small ``dirty_dates`` table and
 only then summarised; the record is cleared after the summaries are written.
 A job that dies between the two steps therefore finishes the work on its
 next batch or on :meth:`StreamingWarehouse.refresh`.
+
+Error reports and custom events are staged first. They are loaded as soon as launches have shown their
+version, and for errors their OS version and device name, whichever feed arrives first.
 """
 
 from __future__ import annotations
@@ -40,8 +43,13 @@ SUMMARIES = ("hourly_kpis", "app_daily_kpis")
 # Small state tables kept by the stream.
 VERSIONS = "launch_versions"
 PAGE_VIEW_STAGE = "page_view_stage"
+MEMBERS = "launch_members"
 DIRTY = "dirty_dates"
 
+# Feeds that wait for launches: their stage, fact table and event time.
+WAITING = {"error_reports": ("error_report_stage", "error_facts", "time"),
+           "custom_events": ("custom_event_stage", "event_facts", "clientdate")}
+
 # Kinds of dirty date: a launch-fact date whose rows or flags changed, and a
 # date whose sessions must be recomputed.
 LAUNCH_DATE, SESSION_DATE = "launch", "session"
@@ -83,11 +91,12 @@ class StreamingWarehouse:
 
     ``keys`` is the resolved key catalogue.  ``summaries`` is a subset of
     :data:`SUMMARIES`; ``dimensions`` also extends the launch-derived
-    dimensions with every batch.
+    dimensions with every batch.  ``definitions`` declares the custom events
+    and is needed to load them.
     """
 
     def __init__(self, wh: Warehouse, keys: DataFrame, summaries: Iterable[str] = (),
-                 dimensions: bool = False):
+                 dimensions: bool = False, definitions: DataFrame | None = None):
         unknown = set(summaries) - set(SUMMARIES)
         if unknown:
             raise ValueError(f"unknown summaries {sorted(unknown)}; expected some of {SUMMARIES}")
@@ -95,6 +104,7 @@ class StreamingWarehouse:
         self.keys = keys
         self.summaries = tuple(summaries)
         self.dimensions = dimensions
+        self.definitions = definitions
 
     # -- micro-batch handlers ------------------------------------------------------
     def on_launches(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,6 +114,7 @@ class StreamingWarehouse:
         result = load_launch_slice(self.wh, launches, self.keys)
         self._mark(LAUNCH_DATE, result.launch_dates)
         self._mark(SESSION_DATE, self._add_versions(launches))
+        self._add_members(launches)
         self.refresh()
 
     def on_page_views(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,6 +124,56 @@ class StreamingWarehouse:
         self._mark(SESSION_DATE, distinct_dates(new))
         self.refresh()
 
+    def on_error_reports(self, batch: DataFrame, batch_id: int) -> None:
+        self._stage("error_reports", batch)
+
+    def on_custom_events(self, batch: DataFrame, batch_id: int) -> None:
+        if self.definitions is None:
+            raise ValueError("custom events need their definitions")
+        self._stage("custom_events", batch)
+
+    # -- rows that wait for launches ---------------------------------------------------
+    def _stage(self, feed: str, batch: DataFrame) -> None:
+        stage, _, time = WAITING[feed]
+        rows = collapse_copies(batch).withColumn("date", F.to_date(time))
+        new = unseen_rows(self.wh, stage, rows).checkpoint(eager=True)
+        self.wh.append(stage, new, "date", step=f"append {stage}")
+        members = self.wh.read(MEMBERS)
+        if members is not None:
+            self._load_waiting(feed, members)
+
+    def _load_waiting(self, feed: str, members: DataFrame) -> None:
+        """Append the facts of staged rows that ``members`` make loadable and that are not loaded yet."""
+        stage, table, _ = WAITING[feed]
+        rows, loaded = self.wh.read(stage), self.wh.read(table)
+        if rows is None:
+            return
+        rows = collapse_copies(rows.drop("date"))
+        if loaded is not None:
+            rows = rows.join(loaded.select("id"), "id", "left_anti")
+        if feed == "error_reports":
+            facts = fx.error_facts(rows, members, self.keys, keep_device=True)
+        else:
+            facts = fx.event_facts(rows, members, self.keys, self.definitions)
+        self.wh.append(table, facts.checkpoint(eager=True), "date", step=f"append {table}")
+
+    def _add_members(self, launches: DataFrame) -> None:
+        """Record versions, OS versions and device names not seen before, after loading the rows that waited for them."""
+        columns = ["productkey", "version", "osversion", "devicename"]
+        known = fx.launch_versions(launches).withColumnRenamed("version_key", "version")
+        for column in ("osversion", "devicename"):
+            known = known.unionByName(fx.launch_members(launches, column).withColumnRenamed("member", column),
+                                      allowMissingColumns=True)
+        known, current = known.select(*columns), self.wh.read(MEMBERS)
+        new = (known if current is None else known.subtract(current.select(*columns))).checkpoint(eager=True)
+        if new.isEmpty():
+            return
+        members = new if current is None else current.select(*columns).unionByName(new)
+        for feed in WAITING:
+            if feed != "custom_events" or self.definitions is not None:
+                self._load_waiting(feed, members)
+        self.wh.append(MEMBERS, new, step="append launch_members")
+
     # -- state ---------------------------------------------------------------------------
     def _mark(self, kind: str, dates: set) -> None:
         if not dates:
