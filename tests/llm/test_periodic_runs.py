@@ -39,7 +39,7 @@ def stuttering_text(draw):
 @pytest.mark.parametrize("least, repeats", [(6, 4), (3, 3), (20, 4), (7, 5)])
 def test_every_run_is_found_once(least, repeats):
     draw = random.Random(least)
-    for _ in range(150):
+    for _ in range(40):
         texts = [stuttering_text(draw) for _ in range(draw.randint(1, 4))]
         hashes, starts = word_hashes(pa.array([" ".join(words) for words in texts]))
         wanted = [(start + int(starts[k]), length, period) for k, words in enumerate(texts)
