@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from appmetrics.llm import (
     decontamination,
     mixing,
+    ngram_join,
     ordinal_quality,
     probminhash,
     resharding,
@@ -91,3 +92,8 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_leaks(table(spark, folder, "documents").select("doc_id", "text"),
                                        table(spark, folder, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the component that links between documents with nearly equal sets of three-word sequences make."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
