@@ -4,15 +4,15 @@ Documents and n-grams make up a sparse incidence matrix. Its product with itself
 most of it is never needed:
 
 1. Documents with equal sets are one row.
-2. With n-grams in one order for all, rarest first, two sets that are similar enough share one already among the
-   first few of each. Only rows that share such an n-gram are multiplied. The order comes from counts over all documents, in a
-   table of fixed size; counts that fall together there change the order, and so the effort, not the result.
-3. These rows are dealt into blocks in which all that share a rare n-gram meet. Large blocks are cut, and their parts
-   multiplied in pairs. A task takes a block's columns in groups and adds up the overlaps. Rows whose sizes alone rule a link out aren't multiplied,
-   and pairs below the overlap that their sizes demand are discarded.
+2. Sizes alone bound how many n-grams two linked sets can differ in. Each set is cut into more parts than that by hashes of its n-grams, so linked
+   sets have a whole part in common. Only rows with such a part are multiplied. A passage that many documents share does
+   not bring them together, as its n-grams are spread over parts that hold others too.
+3. These rows are dealt into blocks in which all that share a part meet. Large blocks are cut, and their
+   pieces multiplied in pairs. A task takes a block's columns in groups and adds up the overlaps. Rows whose sizes alone rule a link
+   out aren't multiplied, and pairs below the overlap that their sizes demand are discarded.
 
 A block returns a link to join each row to its component, not all pairs. So groups of near copies stay small in what they write, though
-not in what they multiply: rows that share rare n-grams and aren't linked are all compared.
+not in what they multiply: rows that share a part and aren't linked are all compared.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appmetrics.llm.components import components
@@ -32,15 +32,14 @@ from appmetrics.llm.words import BASE, SPACE_SEPARATED, mix, runs, whole_runs, w
 #: Words of any bytes but ASCII white space, with A-Z in lower case.
 LOWERED = SPACE_SEPARATED.copy()
 LOWERED[ord("A"):ord("Z") + 1] = LOWERED[ord("a"):ord("z") + 1]
-#: Bits of an n-gram's hash under which it is counted.
-COUNTED_BITS = 20
-#: Rows and n-grams of a block's part; two parts are multiplied at a time.
-PART_ROWS, PART_NGRAMS = 1024, 1 << 20
+#: Parts of a set with fewer n-grams are often equal by chance.
+SMALL = 3
+#: Rows and n-grams of a block's piece; two pieces are multiplied at a time.
+PIECE_ROWS, PIECE_NGRAMS = 1024, 1 << 20
 #: Columns whose overlaps are added up at a time, and rows that share a bound on sizes.
 COLUMNS, TILE = 4096, 128
 #: Stands for a missing ``doc_id``, after all others.
 NO_ID = (1 << 63) - 1
-NODE = "struct<doc_id: long, x: long>"
 
 
 def salt(k: int) -> np.uint64:
@@ -65,44 +64,59 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return found[first], np.searchsorted(text[first], np.arange(len(lengths) + 1))
 
 
-def _counted(n: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTED_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch, most=1 << 20):
-                found, _ = ngram_sets(part["text"], n)
-                counts += np.bincount((found >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), minlength=len(counts))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"bin": some.astype(np.int32), "texts": counts[some]})
-    return count
-
+def size_classes(longest: int, percent: int) -> np.ndarray:
+    """The least size of each class; linked sets are in the same one or in neighbouring ones."""
+    bounds = [1]
+    while bounds[-1] <= longest:
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
+    return np.array(bounds)
 
-def rarity(documents: DataFrame, n: int) -> np.ndarray:
-    """For every bin of n-gram hashes, how often its n-grams occur in all documents, in steps of a quarter power of 2."""
-    counts = documents.select("text").mapInArrow(_counted(n), "bin int, texts long").groupBy("bin").agg(
-        F.sum("texts").alias("texts")).toArrow()
-    steps = np.zeros(1 << COUNTED_BITS, np.uint8)
-    steps[np.asarray(counts["bin"])] = 1 + 4 * np.log2(np.asarray(counts["texts"], dtype=float))
-    return steps
 
+def part_keys(found: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of all sets, and where each set's begin. Linked sets that differ have one in common.
 
-def _signed(n: int, percent: int, steps):
-    """Per text, the size and two hashes of its set, and the n-grams of which a similar set shares at least one."""
+    The smaller of two such sets decides the number of parts. So a set is cut as those of its class are, and, in case it is the larger
+    one, as those of the class below. More parts agree than a set normally has small ones, so small ones are left out.
+    """
+    sizes = np.diff(starts)
+    bounds = size_classes(int(sizes.max(initial=0)), percent)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for below in (0, 1):
+        kind = np.searchsorted(bounds, sizes, "right") - 1 - below
+        differing = np.where(kind >= 0, (bounds[np.minimum(np.maximum(kind, 0) + 1, len(bounds) - 1)] - 1) * (100 - percent) // percent, 0)
+        spare = 1 + differing // 25
+        parts = np.where(differing > 0, differing + 1 + spare, 0)  # sets that can't differ are one row already
+        first = np.append(0, np.cumsum(parts))
+        mine = parts[text] > 0
+        at = first[text[mine]] + ((found[mine] >> np.uint64(16)) % parts[text[mine]].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(first[-1], np.uint64)
+        np.add.at(sums, at, mix(found[mine] + salt(3)))
+        small = np.bincount(at, minlength=first[-1]) < SMALL
+        owner = np.repeat(np.arange(len(sizes)), parts)
+        kept = ~small | (np.bincount(owner[small], minlength=len(sizes)) > spare)[owner]
+        place = np.arange(first[-1]) - first[owner]
+        named = mix(sums + mix((kind[owner].astype(np.uint64) << np.uint64(40)) + place.astype(np.uint64) + salt(4)))
+        keys.append(named[kept])
+        owners.append(owner[kept])
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return keys[order], np.searchsorted(owners[order], np.arange(len(sizes) + 1))
+
+
+def _signed(n: int, percent: int | None = None):
+    """Size and two hashes of each text's set; with ``percent`` also the keys of its parts."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=1 << 20):
                 found, starts = ngram_sets(part["text"], n)
-                sizes = np.diff(starts)
-                text = np.repeat(np.arange(len(sizes)), sizes)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(found + salt(k)))) for k in (1, 2)]
-                keys = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
-                order = np.lexsort((found, steps.value[found >> np.uint64(64 - COUNTED_BITS)], text))
-                wanted = np.where(sizes > 0, sizes - (sizes * percent + 99) // 100 + 1, 0)
-                rare = found[order][np.arange(len(found)) - starts[text] < wanted[text]]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["text_hash"], pa.array(sizes), *map(pa.array, keys), pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum(wanted)).astype(np.int32)), pa.array(rare.view(np.int64)))],
-                    ["doc_id", "text_hash", "size", "x", "y", "rare"])
+                new = {"size": pa.array(np.diff(starts))} | {
+                    name: pa.array((s[starts[1:]] - s[starts[:-1]]).view(np.int64)) for name, s in zip("xy", sums)}
+                if percent:
+                    keys, begins = part_keys(found, starts, percent)
+                    new["parts"] = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], *new.values()], ["doc_id", "text_hash", *new])
     return sign
 
 
@@ -165,21 +179,18 @@ def _multiplied(percent: int):
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """(block, one, other, node): the rows (node, size, rare) that have to meet, those of large blocks in pairs of parts."""
-    entries = rows.select("node", "size", F.explode("rare").alias("ngram"))
-    shared = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("ngram")
-    entries, _ = stored(entries.join(shared, "ngram"))
-    # All rows with a rare n-gram go to the block that this n-gram names: the least one that any of these rows has.
-    # Near copies share most of theirs, so they meet in few blocks.
-    least = entries.groupBy("node").agg(F.min("ngram").alias("least"))
-    named = entries.join(least, "node").groupBy("ngram").agg(F.min("least").alias("block"))
-    members, _ = stored(entries.join(named, "ngram").select("block", "node", "size").distinct())
-    parts = members.groupBy("block").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / PART_ROWS, F.sum("size") / PART_NGRAMS)).cast("int").alias("parts"), F.count(F.lit(1)).alias("rows"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != F.col("own"))))
-    return members.join(parts.filter("rows > 1"), "block").withColumn("own", own).withColumn("with", other).select(
+    """(block, one, other, node): the rows (node, size, parts) that have to meet, those of large blocks in pairs of pieces."""
+    same = Window.partitionBy("part")
+    entries = rows.select("node", "size", F.explode("parts").alias("part")).select(
+        "node", "size", F.min("node").over(same).alias("block"), F.max("node").over(same).alias("last"))
+    # Near copies share most of their parts, and so the least node with each, which names the block.
+    members, _ = stored(entries.filter("block < last").select("block", "node", "size").distinct())
+    pieces = members.groupBy("block").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / PIECE_ROWS, F.sum("size") / PIECE_NGRAMS)).cast("int").alias("pieces"))
+    own = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
+    other = F.explode(F.when(F.col("pieces") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("pieces") - 1), lambda k: k != F.col("own"))))
+    return members.join(pieces, "block").withColumn("own", own).withColumn("with", other).select(
         "block", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("other"), "node")
 
 
@@ -194,25 +205,20 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90) -> Da
     ``doc_id`` or has none; without one, ``component_id`` is null unless links lead to a row that has one. Other columns are
     ignored. A text is handled whole, by one task.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    steps = spark.sparkContext.broadcast(rarity(documents, n))
-    signed = written(documents.mapInArrow(_signed(n, percent, steps),
-                                          "doc_id long, text_hash long, size long, x long, y long, rare array<long>"))
-    known = F.coalesce("doc_id", F.lit(NO_ID))
-    rows = signed.filter("size > 0").groupBy("x", "y").agg(
-        F.min(F.struct(known.alias("doc_id"), "text_hash")).alias("one"), F.first("size").alias("size"), F.first("rare").alias("rare"))
-    rows = written(rows.select(F.struct("one.doc_id", "x").alias("node"), "y", "one.text_hash", "size", "rare"))
+    known, signature = F.coalesce("doc_id", F.lit(NO_ID)), "doc_id long, text_hash long, size long, x long, y long"
+    distinct = documents.mapInArrow(_signed(n, percent), f"{signature}, parts array<long>").filter("size > 0").groupBy("x", "y").agg(
+        F.min(F.struct(known.alias("doc_id"), "text_hash")).alias("one"), F.first("size").alias("size"), F.first("parts").alias("parts"))
+    rows = written(distinct.select(F.monotonically_increasing_id().alias("node"), "x", "y", "one.*", "size", "parts"))
 
     blocks, _ = stored(_blocks(rows))
     wanted = rows.join(blocks.select("node").distinct(), "node", "left_semi").select(
-        "node", F.col("node.doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        "node", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     texts = documents.join(wanted, (known == F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("node", "text")
-    sets = written(texts.mapInArrow(_listed(n), f"node {NODE}, ngrams array<long>"))
-    links = blocks.join(sets, "node").groupBy("block", "one", "other").applyInArrow(
-        _multiplied(percent), f"a {NODE}, b {NODE}")
-    roots = components(links)
-    of_set = rows.join(roots, "node", "left").select(
-        F.col("node.x").alias("x"), "y", F.coalesce("root.doc_id", "node.doc_id").alias("component_id"))
-    return signed.join(of_set, ["x", "y"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce(F.nullif("component_id", F.lit(NO_ID)), "doc_id").alias("component_id"))
+    sets = written(texts.mapInArrow(_listed(n), "node long, ngrams array<long>"))
+    links = blocks.join(sets, "node").groupBy("block", "one", "other").applyInArrow(_multiplied(percent), "a long, b long")
+    linked = rows.join(components(links), "node", "left").select("x", "y", "doc_id", F.coalesce("root", "node").alias("root"))
+    least = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return documents.mapInArrow(_signed(n), signature).join(linked.join(least, "root").select("x", "y", "component_id"), [
+        "x", "y"], "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(
+            F.nullif("component_id", F.lit(NO_ID)), "doc_id").alias("component_id"))

@@ -32,9 +32,9 @@ def found(spark, rows, percent):
     return sorted((tuple(row) for row in ngram_join.similar_documents(documents, percent=percent).collect()), key=repr)
 
 
-@pytest.mark.parametrize("percent, part_rows", [(90, 1024), (90, 5), (70, 5)])
-def test_equals_all_pairs(spark, monkeypatch, percent, part_rows):
-    monkeypatch.setattr(ngram_join, "PART_ROWS", part_rows)
+@pytest.mark.parametrize("percent, piece_rows", [(90, 1024), (90, 5), (70, 5)])
+def test_equals_all_pairs(spark, monkeypatch, percent, piece_rows):
+    monkeypatch.setattr(ngram_join, "PIECE_ROWS", piece_rows)
     monkeypatch.setattr(ngram_join, "COLUMNS", 64)
     monkeypatch.setattr(ngram_join, "TILE", 8)
     draw = random.Random(percent)
