@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appmetrics.llm.encoding import Encoder, slices
+from appmetrics.llm.encoding import encoder, slices
+from appmetrics.llm.storage import written
 
 #: Lengths whose sums are taken together; bounds the rows of a window.
 BIN = 4096
@@ -21,10 +22,10 @@ BIN = 4096
 
 def _count(content: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, documents = Encoder(content), np.zeros(0, np.int64)
+        words, documents = encoder(content), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch):
-                found = np.bincount(np.diff(encoder.encode(part["text"])[1]), minlength=len(documents))
+                found = np.bincount(np.diff(words.encode(part["text"])[1]), minlength=len(documents))
                 found[:len(documents)] += documents
                 documents = found
         lengths = np.flatnonzero(documents)
@@ -45,7 +46,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     whole. ``tokens_truncated`` is the total once every document is cut at this length. ``quantile`` is the
     share of documents that fit. The last row holds the corpus's totals. An empty table gives no rows.
     """
-    binned = histogram.withColumn("_bin", F.floor(F.col("n_tokens") / BIN))
+    binned = written(histogram).withColumn("_bin", F.floor(F.col("n_tokens") / BIN))
     bins = binned.groupBy("_bin").agg(F.sum("documents").alias("_d"),
                                       F.sum(F.col("documents") * F.col("n_tokens")).alias("_t"))
     later = Window.orderBy(F.desc("_bin")).rowsBetween(Window.unboundedPreceding, -1)

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appmetrics.llm.encoding import Encoder, slices
+from appmetrics.llm.encoding import encoder, slices
 from appmetrics.llm.storage import new_folder
 
 #: Bytes of text whose ids go to one file.
@@ -68,10 +68,10 @@ def _file(folder: str, number: int) -> tuple[fs.FileSystem, str]:
 
 def _encoded(content: str, end_id: int, bounds: np.ndarray):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content)
+        words = encoder(content)
         for batch in batches:
             for part in slices(batch):
-                ids, starts = encoder.encode(part["text"])
+                ids, starts = words.encode(part["text"])
                 documents = np.asarray(part["doc_id"].fill_null(NO_ID))
                 data = [ids[a:b].tobytes() + end for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays(
