@@ -16,8 +16,10 @@ from appmetrics.llm.words import utf8
 
 #: Marks that end a word; no apostrophe, as a tokenizer may join one to the letters after it.
 TAIL = ",.!?*|$%&#;:"
-#: Bytes of words and ids remembered before the memory is started anew, and what a word takes besides its letters.
-REMEMBERED, ENTRY = 96 << 20, 160
+#: Bytes of words and ids in the memory before a new one is begun, and what a word takes besides its letters.
+REMEMBERED, ENTRY = 48 << 20, 160
+#: Bytes of text to encode at a time.
+ENCODED = 4 << 20
 #: Words that are given to the tokenizer as one text.
 TOGETHER = 2048
 
@@ -32,7 +34,8 @@ class Encoder:
 
     If the tokenizer drops white space, ignores case and splits letters from marks, the ids of a text are
     those of its words in a row. Each distinct word, without its trailing marks, is then encoded
-    only once, as long as the memory for words lasts. Texts are given whole to any other tokenizer.
+    only once, as long as the memory for words lasts. When it is full, it is set aside, and words that turn up again
+    move from there to the new one. Texts are given whole to any other tokenizer.
     """
 
     def __init__(self, content: str):
@@ -40,9 +43,11 @@ class Encoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = (ids("Ab  cd,.\nef") == ids("ab") + ids("cd") + ids(",.") + ids("ef") and ids(" ab ") == ids("ab"))
         self.mark = (ids(",") or [-1])[0]
-        self._forget()
+        self.codes = None
+        self._set_aside()
 
-    def _forget(self) -> None:
+    def _set_aside(self) -> None:
+        self.before = self.codes and (self.codes, self.pool, self.ends)
         self.codes: dict[str, int] = {"": 0}
         self.pool = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(2, np.int64)  # the empty word has no ids
@@ -73,6 +78,14 @@ class Encoder:
         self.ends = np.concatenate([self.ends, used + np.cumsum(lengths)])
         self.size += sum(map(len, words)) + ENTRY * len(words) + 4 * len(ids)
 
+    @staticmethod
+    def _ids(pool: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words with these codes end to end, and their number for each."""
+        begins = ends[codes]
+        lengths = ends[codes + 1] - begins
+        after = np.append(0, np.cumsum(lengths))
+        return pool[np.arange(after[-1]) + np.repeat(begins - after[:-1], lengths)], lengths
+
     def _known(self, parts: pa.Array) -> np.ndarray:
         """The codes of lower-case words and marks; those not met so far are learnt."""
         distinct = parts.dictionary_encode()
@@ -80,6 +93,12 @@ class Encoder:
         codes = list(map(self.codes.get, words))
         if None in codes:
             new = distinct.dictionary.filter(pa.array([code is None for code in codes]))
+            if self.before:
+                known, pool, ends = self.before
+                old = list(map(known.get, new.to_pylist()))
+                seen = pa.array([code is not None for code in old])
+                self._keep(new.filter(seen).to_pylist(), *self._ids(pool, ends, np.array([c for c in old if c is not None], np.int64)))
+                new = new.filter(pc.invert(seen))
             letters = pc.match_substring_regex(new, r"^\p{L}+$")
             for some, encode in ((new.filter(letters), self._of_letters), (new.filter(pc.invert(letters)), self._of_any)):
                 if len(some):
@@ -109,15 +128,12 @@ class Encoder:
             ids = self._batch(texts.to_pylist())
             return np.concatenate([np.empty(0, np.uint32), *ids]), np.append(0, np.cumsum([len(x) for x in ids]))
         if self.size > REMEMBERED:
-            self._forget()
+            self._set_aside()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         codes = self._parts(words.dictionary)[np.asarray(words.indices)].ravel()
-        begins = self.ends[codes]
-        lengths = self.ends[codes + 1] - begins
-        after = np.append(0, np.cumsum(lengths))
-        ids = self.pool[np.arange(after[-1]) + np.repeat(begins - after[:-1], lengths)]
-        return ids, after[2 * np.append(0, np.cumsum(np.asarray(pc.list_value_length(split)), dtype=np.int64))]
+        ids, lengths = self._ids(self.pool, self.ends, codes)
+        return ids, np.append(0, np.cumsum(lengths))[2 * np.append(0, np.cumsum(np.asarray(pc.list_value_length(split)), dtype=np.int64))]
 
 
 def encoder(content: str) -> Encoder:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appmetrics.llm.encoding import encoder, slices
+from appmetrics.llm.encoding import ENCODED, encoder, slices
 from appmetrics.llm.storage import written
 
 #: Lengths whose sums are taken together; bounds the rows of a window.
@@ -24,7 +24,7 @@ def _count(content: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, documents = encoder(content), np.zeros(0, np.int64)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=ENCODED):
                 found = np.bincount(np.diff(words.encode(part["text"])[1]), minlength=len(documents))
                 found[:len(documents)] += documents
                 documents = found

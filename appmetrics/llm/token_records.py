@@ -5,10 +5,10 @@ ascending order, one file per range. A record is framed as
 
     length     8 bytes, of the data
     checksum   4 bytes, masked CRC-32 of the length
-    data       doc_id (8 bytes, signed; the lowest one stands for null), then the ids (4 bytes each)
+    data       doc_id (8 bytes, signed; the lowest one stands for null), bytes per id (1 byte), then the ids
     checksum   4 bytes, masked CRC-32 of the data
 
-with all numbers little-endian. The index, a Parquet table beside the files, gives each record's file and
+with all numbers little-endian. Ids take 2 bytes if the whole vocabulary fits, else 4. The index, a Parquet table beside the files, gives each record's file and
 offset, so that a reader can fetch records in any order. Files get their name only when
 complete; a task that runs again writes the same bytes to the same name.
 """
@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from appmetrics.llm.encoding import encoder, slices
+from appmetrics.llm.encoding import ENCODED, encoder, slices
 from appmetrics.llm.storage import new_folder
 
 #: Bytes of text whose ids go to one file.
@@ -66,22 +67,23 @@ def _file(folder: str, number: int) -> tuple[fs.FileSystem, str]:
     return store, f"{path}/tokens-{number:06d}.bin"
 
 
-def _encoded(content: str, end_id: int, bounds: np.ndarray):
+def _encoded(content: str, end_id: int, bounds: np.ndarray, width: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(content)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=ENCODED):
                 ids, starts = words.encode(part["text"])
+                ids = ids.astype(f"<u{width}")
                 documents = np.asarray(part["doc_id"].fill_null(NO_ID))
                 data = [ids[a:b].tobytes() + end for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.searchsorted(bounds, documents, "right").astype(np.int32)), pa.array(documents),
                      pa.array(data, pa.binary())], ["file", "doc_id", "ids"])
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], f"<u{width}").tobytes()
     return encode
 
 
-def _written(folder: str):
+def _written(folder: str, width: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, out = None, None
         for batch in batches:
@@ -92,10 +94,10 @@ def _written(folder: str):
                 out = store.open_output_stream(unfinished)
             offsets = []
             for document, ids in zip(batch["doc_id"], batch["ids"]):
-                record = frame(struct.pack("<q", document.as_py()) + ids.as_buffer().to_pybytes())
+                record = frame(struct.pack("<qB", document.as_py(), width) + ids.as_buffer().to_pybytes())
                 offsets.append(at)
                 at += out.write(record) or len(record)
-            lengths = np.asarray(pa.compute.binary_length(batch["ids"]), dtype=np.int64) // 4
+            lengths = np.asarray(pa.compute.binary_length(batch["ids"]), dtype=np.int64) // width
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "file": batch["file"],
                                               "offset": pa.array(offsets, pa.int64()), "n_tokens": lengths})
         if out:
@@ -116,12 +118,13 @@ def write_records(documents: DataFrame, tokenizer: str, end_id: int, folder: str
     ranks = [k / files for k in range(1, files)]
     bounds = documents.approxQuantile("doc_id", ranks, 0.1 / files) if ranks and size[1] else []
     bounds = np.unique(np.array(bounds, dtype=np.float64).astype(np.int64))
+    width = 2 if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     encoded = documents.select("doc_id", "text").mapInArrow(
-        _encoded(tokenizer, end_id, bounds), "file int, doc_id long, ids binary")
+        _encoded(tokenizer, end_id, bounds, width), "file int, doc_id long, ids binary")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     index = encoded.repartitionById(len(bounds) + 1, F.col("file")).sortWithinPartitions("doc_id", "ids").mapInArrow(
-        _written(folder), INDEX)
+        _written(folder, width), INDEX)
     index.write.parquet(f"{folder}/index")
     return documents.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
@@ -135,9 +138,9 @@ def _read(folder: str):
                 with store.open_input_stream(path, buffer_size=1 << 20) as stream:
                     while (data := next_record(stream)) is not None:
                         document = int.from_bytes(data[:8], "little", signed=True)
-                        count = len(data) // 4 - 2
-                        rows.append((None if document == NO_ID else document, start, count, zlib.crc32(data[8:])))
-                        start += count
+                        ids = np.frombuffer(data, f"<u{data[8]}", offset=9)
+                        rows.append((None if document == NO_ID else document, start, len(ids), zlib.crc32(ids.astype("<u4"))))
+                        start += len(ids)
                         if len(rows) == 10_000:
                             yield _digests(rows)
                             rows = []
