@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appmetrics.llm.storage import stored
+from appmetrics.llm.storage import removed, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,6 +27,8 @@ def components(links: DataFrame) -> DataFrame:
             above = roots.select(F.col("node").alias("next"), F.col("root").alias("top"))
             nearer = nearer.join(above, "next").select("node", "root", F.least("next", "top").alias("next"))
         moved, _ = stored(nearer)
+        removed(roots)
         roots = moved.select("node", F.col("next").alias("root"))
         if moved.filter("root != next").isEmpty():
+            removed(both)
             return roots

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from appmetrics.llm.components import components
 from appmetrics.llm.encoding import slices
-from appmetrics.llm.storage import shared_folder, stored, written
+from appmetrics.llm.storage import removed, shared_folder, stored, written
 from appmetrics.llm.words import BASE, _powers, mix, runs, whole_runs, word_hashes
 
 SHINGLE, BANDS, ROWS = 5, 30, 5
@@ -37,7 +37,7 @@ MARGIN = 0.3
 RARE = 4
 #: Stands for a missing ``doc_id``, after all others.
 NO_ID = (1 << 63) - 1
-NODE = "node struct<doc_id: long, row: long>"
+NODE = "node long"
 SIGNED = f"{NODE}, first long, second long, bands array<long>, registers array<byte>"
 
 
@@ -160,14 +160,12 @@ def _across(entries: DataFrame, roots: DataFrame, sets: DataFrame, similarity: f
 
 
 def _with_nodes(documents: DataFrame) -> DataFrame:
-    """(node, document) for every row; nodes order by ``doc_id``. Written once, so that they stay the same."""
-    node = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                    F.monotonically_increasing_id().alias("row"))
-    return written(documents.select(node.alias("node"), F.struct(*documents.columns).alias("document")))
+    """(node, document) for every row. Written once, so that nodes stay the same."""
+    return written(documents.select(F.monotonically_increasing_id().alias("node"), F.struct(*documents.columns).alias("document")))
 
 
 def _classes(rows: DataFrame, similarity: float) -> DataFrame:
-    """(node, root) for every row of ``rows`` (node, text); ``root`` is the smallest node of its class, null without words."""
+    """(node, root) for every row of ``rows`` (node, text); rows of a class have the same ``root``, rows without words none."""
     shared_folder(rows.sparkSession)
     signed = rows.select("node", "text").mapInArrow(_signed, SIGNED).checkpoint()
     usable = signed.filter("first is not null")
@@ -203,10 +201,13 @@ def _classes(rows: DataFrame, similarity: float) -> DataFrame:
         joined = not more.isEmpty()
         if joined:
             links = links.union(more)
+            removed(roots)
             roots = components(links)
     last, _ = stored(verified(_across(entries, roots, sets, similarity)))
     if not last.isEmpty():
         roots = components(links.union(last))
+    for step in (entries, registers, sets):
+        removed(step)
     of_text = texts.select("first", "second", F.col("one.node").alias("node")).join(roots, "node", "left").select(
         "first", "second", F.coalesce("root", "node").alias("root"))
     return signed.select("node", "first", "second").join(of_text, ["first", "second"], "left").select("node", "root")
@@ -218,14 +219,19 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     A class is what links of ``similarity`` or more join, directly or over others. Every row counts for itself, also if
     it repeats a ``doc_id`` or has none. Texts without words are alike to none: they keep their own id as class.
     """
-    known = lambda column: F.nullif(F.col(column), F.lit(NO_ID))
     rows = _with_nodes(documents.select("doc_id", "text"))
-    return _classes(rows.select("node", "document.text"), similarity).select(
-        known("node.doc_id").alias("doc_id"), F.coalesce(known("root.doc_id"), known("node.doc_id")).alias("class_id"))
+    ids = rows.select("node", F.col("document.doc_id").cast("long").alias("doc_id"))
+    classes = _classes(rows.select("node", "document.text"), similarity).join(ids, "node")
+    least = classes.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return classes.join(least, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def keep_one(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One row of each class of ``documents``, that with the smallest ``doc_id``. Texts without words all stay."""
     rows = _with_nodes(documents)
-    others = _classes(rows.select("node", "document.text"), similarity).filter("node != root").select("node.row")
-    return rows.select("node.row", "document").join(others, "row", "left_anti").select("document.*")
+    rank = F.struct(F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "node")
+    classes = _classes(rows.select("node", "document.text"), similarity).filter("root is not null")
+    ranked = classes.join(rows.select("node", rank.alias("rank")), "node")
+    kept = ranked.groupBy("root").agg(F.min("rank").getField("node").alias("node")).select("node")
+    others = classes.select("node").join(kept, "node", "left_anti")
+    return rows.join(others, "node", "left_anti").select("document.*")

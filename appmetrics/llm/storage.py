@@ -8,6 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders of this run's intermediate rows, by name.
+_MADE: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder of ``spark.checkpoint.dir``, ready for ``checkpoint()``.
 
@@ -30,9 +34,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def _own_folder(spark: SparkSession, label: str) -> str:
+    folder = new_folder(spark, label)
+    _MADE[folder.rsplit("/", 1)[1]] = folder
+    return folder
+
+
+def removed(frame: DataFrame) -> None:
+    """Delete the files of a frame that ``written`` or ``stored`` returned in this run, once nothing reads them any more."""
+    for folder in {file.rsplit("/", 1)[0] for file in frame.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _MADE:
+            path = frame.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop(name))
+            path.getFileSystem(frame.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def written(frame: DataFrame) -> DataFrame:
     """``frame`` written to the shared folder and read again, so that values drawn for its rows stay as they are."""
-    folder = new_folder(frame.sparkSession, "rows")
+    folder = _own_folder(frame.sparkSession, "rows")
     frame.write.option("compression", "zstd").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -43,7 +62,7 @@ def stored(frame: DataFrame, rows_per_task: int = 500_000) -> tuple[DataFrame, i
     Loops over small tables otherwise leave a file per task, shuffle partition and step. A ``checkpoint()`` would keep
     what the optimizer has inferred about the columns, and that grows with each step until planning takes all the time.
     """
-    spark, folder = frame.sparkSession, new_folder(frame.sparkSession, "step")
+    spark, folder = frame.sparkSession, _own_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)
     kept = spark.read.schema(frame.schema).parquet(folder)
     tasks = 1 + kept.count() // rows_per_task
