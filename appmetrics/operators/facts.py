@@ -67,17 +67,6 @@ def shape_launch_facts(classified: DataFrame) -> DataFrame:
     )
 
 
-def first_launch_ids(facts: DataFrame, scope: list[str], flag: str) -> DataFrame:
-    """Ids of the first launch per ``scope`` + device, ordered by date then id.
-
-    A grouped ``min(struct(date, id))`` aggregates map-side first, so a device
-    that holds a large share of all rows costs no more than any other.
-    """
-    return (facts.groupBy(*scope, "deviceid")
-            .agg(F.min(F.struct("date", "id")).getField("id").alias("id"))
-            .select("id", F.lit(1).alias(flag)))
-
-
 def flag_new_users(facts: DataFrame) -> DataFrame:
     """Set ``isnew`` on the first launch per (app, device) and ``isnew_channel``
     on the first per (app, channel, device).

@@ -31,9 +31,13 @@ from appmetrics.plans.feedset import FeedSet
 from appmetrics.plans.loads import (
     FIRST_APP,
     LoadResult,
+    changed_dates,
+    clear_changed,
     launch_fact_table,
     load_feed_slice,
     load_launch_slice,
+    mark_changed,
+    merge_first_launches,
     on_dates,
 )
 from appmetrics.sources.warehouse import Warehouse
@@ -151,7 +155,8 @@ def summarize_dates(fs: FeedSet, wh: Warehouse, start, end) -> None:
     pvf = wh.read("page_view_facts")
     if lf is None or pvf is None:
         return
-    lf_r, pvf_r = _between(lf, start, end), _between(pvf, start, end)
+    # Setting the flags takes joins, so the range's launches are stored once for all its summaries.
+    lf_r, pvf_r = _between(lf, start, end).checkpoint(eager=True), _between(pvf, start, end)
     sessions = engagement.session_durations(pvf_r)
     wh.overwrite_partitions("session_durations", sessions, step="session_durations")
     all_sessions = wh.read("session_durations")
@@ -165,7 +170,7 @@ def summarize_dates(fs: FeedSet, wh: Warehouse, start, end) -> None:
         stored = wh.read(table)
         if stored is not None:
             outside = (F.col("date") < F.lit(first)) | (F.col("date") > F.lit(last))
-            rows = rows.unionByName(stored.filter(F.col("month").isin(months) & outside)).checkpoint()
+            rows = rows.unionByName(stored.filter(F.col("month").isin(months) & outside))
         wh.overwrite_partitions(table, rows, "month", step=table)
     first_dates = wh.read(FIRST_APP).select("product_id", "deviceid", F.col("date").alias("first_date"))
     wh.overwrite_partitions("hourly_kpis", kpis.hourly_kpis(lf_r, first_dates), step="hourly_kpis")
@@ -273,15 +278,17 @@ def close_month(fs: FeedSet, wh: Warehouse, month_start) -> None:
 
 
 def repair_new_user_flags(wh: Warehouse, day, lookback: int = 7) -> int:
-    """Clear new-user flags on ``[day - lookback, day]`` where an earlier launch
-    of the same app (or app and channel) now exists; rewrite those dates."""
-    lf = launch_fact_table(wh)
-    if lf is None:
+    """Move new-user flags to the earliest launch wherever ``[day - lookback, day]`` holds an earlier one than
+    the stored first launch. Reads only these dates; returns the number of dates whose flags moved."""
+    day, facts = _as_date(day), wh.read("launch_facts")
+    if facts is None:
         return 0
-    day = _as_date(day)
-    repaired = users.repair_new_user_flags(lf, day, lookback)
-    rows = _between(repaired, day - dt.timedelta(days=lookback), day).select(*fx.LAUNCH_FACT_COLUMNS)
-    return wh.overwrite_partitions("launch_facts", rows.checkpoint(eager=True), step="repair new-user flags")
+    found = LoadResult()
+    firsts = merge_first_launches(wh, _between(facts, day - dt.timedelta(days=lookback), day), found)
+    mark_changed(wh, "launch_facts", found.launch_dates)
+    for state, rows in firsts.items():
+        wh.replace(state, rows, step="repair new-user flags")
+    return len(found.launch_dates)
 
 
 # -- late data and backfill -----------------------------------------------------------------
@@ -294,10 +301,13 @@ def reprocess_late_data(fs: FeedSet, wh: Warehouse, start, end, until=None) -> L
     ``until`` (default: the latest fact date) or the latest such date, since
     running totals move. A return launch counts in the cohorts of the periods
     before it, so these are refreshed from that many periods earlier.
+
+    What earlier loads changed and no run has summarised since is refreshed as well, so a run that stopped is made good by the next.
     """
     result = load_facts(fs, wh, start, end)
     hi = _as_date(until) if until is not None else fact_date_bounds(wh)[1]
-    touched = result.launch_dates | result.fact_dates
+    due = changed_dates(wh)
+    touched = set().union(*due.values())
     if not touched:
         return result
     lo, hi = min(touched), max(hi, *touched)
@@ -308,10 +318,11 @@ def reprocess_late_data(fs: FeedSet, wh: Warehouse, start, end, until=None) -> L
     for period in ("week", "month"):
         refresh_active_users(wh, period, lo, hi)
     views = wh.read("page_view_facts")
-    if views is not None and result.fact_dates:
-        wh.overwrite_partitions("page_transitions_daily", paths.daily_transitions(on_dates(views, result.fact_dates)),
+    if views is not None and due["page_view_facts"]:
+        wh.overwrite_partitions("page_transitions_daily", paths.daily_transitions(on_dates(views, due["page_view_facts"])),
                                 step="page_transitions_daily")
     wh.replace("device_first_seen", users.device_first_seen(launch_fact_table(wh)), step="device_first_seen")
+    clear_changed(wh)
     return result
 
 
@@ -333,6 +344,7 @@ def full_backfill(fs: FeedSet, wh: Warehouse) -> None:
             name = f"{period}ly_{'channel_' if by_channel else ''}active_users"
             wh.replace(name, retention.active_users(lf, period, by_channel), step=name)
     wh.replace("device_first_seen", users.device_first_seen(lf), step="device_first_seen")
+    clear_changed(wh)
 
 
 def arrival_windows(fs: FeedSet, count: int, overlap: dt.timedelta = dt.timedelta(days=1)) -> list:

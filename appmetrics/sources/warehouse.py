@@ -8,14 +8,18 @@
 * ``upsert`` merges rows by key, overwriting only the named columns of
   matched rows.
 
-Whenever a frame is derived from the table it is about to overwrite, it is
-materialised first with ``checkpoint()`` into the session's checkpoint folder,
-so the write never reads the files it is deleting and the lineage stays short.
+A job may stop at any point and leaves the old table or the new one. ``replace`` writes a new
+numbered version beside the old; readers take the last version that is complete, which its ``_SUCCESS`` file shows.
+``overwrite_partitions`` first writes its rows aside and then moves them in. If it stops between the two, whoever
+opens the table next does the second step again. One job at a time may write to a table.
+
+A frame may be derived from the table that it is written to, as nothing is overwritten before all its rows are stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import time
@@ -64,6 +68,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+
+
 def scratch_warehouse(spark: SparkSession, label: str) -> "Warehouse":
     """A new, empty warehouse in the checkpoint folder, for one run of ``label``."""
     root = os.path.join(checkpoint_root(spark), f"warehouse-{label}-{uuid.uuid4().hex[:12]}")
@@ -75,69 +83,129 @@ class Warehouse:
     spark: SparkSession
     root: str
     job: str = "adhoc"
-    _log: list = field(default_factory=list)
+    _made: list = field(default_factory=list)
 
     def __post_init__(self):
         checkpoint_root(self.spark)
 
     # -- locations ----------------------------------------------------------
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    def path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def _store(self, path: str) -> tuple:
+        """The file system that holds ``path``, and the path as that system takes it."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _has(self, *parts: str) -> bool:
+        store, path = self._store(self.path(*parts))
+        return store.exists(path)
+
+    def _folders(self, name: str, prefix: str) -> list[str]:
+        store, path = self._store(self.path(name))
+        names = [entry.getPath().getName() for entry in store.listStatus(path)] if store.exists(path) else []
+        return sorted(n for n in names if n.startswith(prefix))
+
+    def _version(self, name: str) -> str | None:
+        """The folder of the table's last complete version."""
+        for version in reversed(self._folders(name, "version-")):
+            if self._has(name, version, "_SUCCESS"):
+                return self.path(name, version)
+        return None
+
+    def _next_version(self, name: str) -> str:
+        last = self._folders(name, "version-")
+        return self.path(name, f"version-{int(last[-1].split('-')[1]) + 1 if last else 1:08d}")
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")) or (
-            fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+        return self._version(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
         """The stored table, or None when it is missing or holds no data files yet."""
-        if not self.exists(name):
-            return None
+        self._finish_overwrites(name)
+        version = self._version(name)
+        return None if version is None else self._load(version)
+
+    def _load(self, folder: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(folder)
         except AnalysisException as e:
             if "UNABLE_TO_INFER_SCHEMA" in str(e):
                 return None
             raise
 
     # -- writes -------------------------------------------------------------
-    def _write(self, step: str, df: DataFrame, name: str, mode: str, partition_by: str | None,
-               dynamic: bool = False) -> int:
+    def _spread(self, df: DataFrame, partition_by: str) -> DataFrame:
+        """``df`` in ranges of (partition value, id or all columns) over a fixed number of writer tasks.
+
+        Each task writes a contiguous run of partition values (few files), and a busy value spans several tasks
+        instead of landing in one.
+        """
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rest = ["id"] if "id" in df.columns else [c for c in df.columns if c != partition_by]
+        return df.repartitionByRange(tasks, partition_by, *rest)
+
+    def _write(self, step: str, df: DataFrame, name: str, folder: str, mode: str, partition_by: str | None) -> int:
         obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
         if partition_by:
-            # Range-partition on (partition value, id) over a fixed number of
-            # writer tasks: each task writes a contiguous run of partition
-            # values (few files), and a busy value spans several tasks
-            # instead of landing in one.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            order = [F.col(partition_by)] + ([F.col("id")] if "id" in df.columns else [])
-            df = df.repartitionByRange(tasks, *order)
+            df = self._spread(df, partition_by)
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        started, t0 = dt.datetime.now(dt.timezone.utc), time.perf_counter()
-        writer.parquet(self.path(name))
-        rows = int(obs.get.get("rows", 0))
-        self.record(step or name, started, time.perf_counter() - t0, rows)
-        return rows
+        entry = {"id": uuid.uuid4().hex, "job": self.job, "step": step or name, "start": _now()}
+        self._note(entry)
+        started = time.perf_counter()
+        writer.parquet(folder)
+        self.record(entry, int(obs.get.get("rows", 0)), time.perf_counter() - started)
+        return int(obs.get.get("rows", 0))
+
+    def _finish_overwrites(self, name: str) -> None:
+        """Move rows in that an overwrite wrote aside and didn't get to move, and mark them as moved."""
+        for aside in self._folders(name, "aside-"):
+            if not self._has(name, aside, "_SUCCESS") or self._has(name, aside, "_MOVED"):
+                continue
+            rows, partition_by = self._load(self.path(name, aside)), aside.split("-", 2)[2]
+            if rows is not None:
+                (self._spread(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(partition_by).parquet(self._version(name)))
+            store, path = self._store(self.path(name, aside, "_MOVED"))
+            store.create(path).close()
+            self._drop_own(self.path(name, aside))
+
+    def _drop_own(self, folder: str) -> None:
+        """Delete a folder that this object made and that isn't needed any more."""
+        if folder in self._made:
+            self._made.remove(folder)
+            store, path = self._store(folder)
+            store.delete(path, True)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None, step: str = "") -> int:
-        return self._write(step, df, name, "append", partition_by)
+        self._finish_overwrites(name)
+        return self._write(step, df, name, self._version(name) or self._next_version(name), "append", partition_by)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: str = "date", step: str = "") -> int:
         """Replace exactly the partitions present in ``df``; the table is created if missing."""
+        self._finish_overwrites(name)
         if not self.exists(name):
-            return self._write(step, df, name, "overwrite", partition_by)
-        return self._write(step, df, name, "overwrite", partition_by, dynamic=True)
+            return self._write(step, df, name, self._next_version(name), "errorifexists", partition_by)
+        aside = self.path(name, f"aside-{time.time_ns():020d}-{partition_by}")
+        self._made.append(aside)
+        rows = self._write(step, df, name, aside, "errorifexists", None)
+        self._finish_overwrites(name)
+        return rows
 
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None, step: str = "") -> int:
-        """Rewrite the whole table; ``df`` may be derived from the table itself."""
-        return self._write(step, df.checkpoint(eager=True), name, "overwrite", partition_by)
+        """Rewrite the whole table; ``df`` may be derived from the table itself.
+
+        The version before stays for frames that still read it; those before that are deleted if this object wrote them.
+        """
+        folder = self._next_version(name)
+        rows = self._write(step, df, name, folder, "errorifexists", partition_by)
+        for version in self._folders(name, "version-")[:-2]:
+            self._drop_own(self.path(name, version))
+        self._made.append(folder)
+        return rows
 
     def upsert(self, name: str, updates: DataFrame, keys: list[str], columns: list[str] | None = None,
                step: str = "") -> int:
@@ -163,21 +231,24 @@ class Warehouse:
         return self.replace(name, merged.select(*out), step=step)
 
     # -- audit log ----------------------------------------------------------
-    def record(self, step: str, started: dt.datetime, seconds: float, rows: int) -> None:
-        self._log.append((self.job, step, started, started + dt.timedelta(seconds=seconds), rows, round(seconds, 3)))
+    def _note(self, entry: dict) -> None:
+        """Add a line to the log at once, so that it stays if the job stops."""
+        store, path = self._store(self.path("run_log", f"{entry['id']}-{'end' if 'end' in entry else 'start'}.json"))
+        out = store.create(path)
+        out.write(bytearray(json.dumps(entry), "utf-8"))
+        out.close()
 
-    def flush_log(self) -> None:
-        """Append the steps recorded so far to the ``run_log`` table."""
-        if not self._log:
-            return
-        df = self.spark.createDataFrame(self._log, RUN_LOG_SCHEMA)
-        df.write.mode("append").parquet(self.path("run_log"))
-        self._log = []
+    def record(self, entry: dict, rows: int, seconds: float) -> None:
+        """Close a step of the log."""
+        self._note(entry | {"end": _now(), "rows": rows, "seconds": round(seconds, 3)})
 
     def run_log(self) -> DataFrame:
-        self.flush_log()
-        got = self.read("run_log")
-        return got if got is not None else self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        """One row per step begun; ``end``, ``rows`` and ``seconds`` are null for one that didn't end."""
+        if not self._has("run_log"):
+            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        lines = self.spark.read.schema(StructType([StructField("id", StringType()), *RUN_LOG_SCHEMA])).json(self.path("run_log"))
+        return lines.groupBy("id", "job", "step", "start").agg(
+            *[F.max(c).alias(c) for c in ("end", "rows", "seconds")]).drop("id")
 
     def table_counts(self, names: list[str]) -> DataFrame:
         """(table, rows) for each stored table among ``names``, counted by Spark."""

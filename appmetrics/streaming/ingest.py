@@ -12,7 +12,7 @@ through the same replay-safe loaders as the batch jobs (append only ids not
 loaded yet, rewrite only the dates a batch changed), so a batch that is
 replayed after a failure changes nothing.
 
-What a batch changes is first recorded in a small ``dirty_dates`` table and
+What a batch changes is recorded in the table of changed dates before it is written, and
 only then summarised; the record is cleared after the summaries are written.
 A job that dies between the two steps therefore finishes the work on its
 next batch or on :meth:`StreamingWarehouse.refresh`.
@@ -33,7 +33,17 @@ from appmetrics.operators import dimensions as dims
 from appmetrics.operators import engagement, kpis
 from appmetrics.functions.text import norm
 from appmetrics.operators import facts as fx
-from appmetrics.plans.loads import FIRST_APP, distinct_dates, on_dates, launch_fact_table, load_launch_slice, unseen_rows
+from appmetrics.plans.loads import (
+    FIRST_APP,
+    changed_dates,
+    clear_changed,
+    distinct_dates,
+    launch_fact_table,
+    load_launch_slice,
+    mark_changed,
+    on_dates,
+    unseen_rows,
+)
 from appmetrics.sources.feeds import collapse_copies
 from appmetrics.sources.schemas import TABLES
 from appmetrics.sources.warehouse import Warehouse
@@ -44,15 +54,14 @@ SUMMARIES = ("hourly_kpis", "app_daily_kpis")
 VERSIONS = "launch_versions"
 PAGE_VIEW_STAGE = "page_view_stage"
 MEMBERS = "launch_members"
-DIRTY = "dirty_dates"
 
 # Feeds that wait for launches: their stage, fact table and event time.
 WAITING = {"error_reports": ("error_report_stage", "error_facts", "time"),
            "custom_events": ("custom_event_stage", "event_facts", "clientdate")}
 
-# Kinds of dirty date: a launch-fact date whose rows or flags changed, and a
+# Kinds of changed date: a launch-fact date whose rows or flags changed, and a
 # date whose sessions must be recomputed.
-LAUNCH_DATE, SESSION_DATE = "launch", "session"
+LAUNCH_DATE, SESSION_DATE = "launch_facts", PAGE_VIEW_STAGE
 
 # Launch-derived dimensions a micro-batch extends, with their natural keys.
 LAUNCH_DIMENSIONS = {
@@ -111,17 +120,16 @@ class StreamingWarehouse:
         launches = collapse_copies(batch).checkpoint(eager=True)
         if self.dimensions:
             self._extend_dimensions(launches)
-        result = load_launch_slice(self.wh, launches, self.keys)
-        self._mark(LAUNCH_DATE, result.launch_dates)
-        self._mark(SESSION_DATE, self._add_versions(launches))
+        load_launch_slice(self.wh, launches, self.keys)
+        self._add_versions(launches)
         self._add_members(launches)
         self.refresh()
 
     def on_page_views(self, batch: DataFrame, batch_id: int) -> None:
         rows = collapse_copies(batch).withColumn("date", F.to_date("start_millis"))
-        new = unseen_rows(self.wh, PAGE_VIEW_STAGE, rows).checkpoint(eager=True)
-        self.wh.append(PAGE_VIEW_STAGE, new, "date", step="append page_view_stage")
-        self._mark(SESSION_DATE, distinct_dates(new))
+        rows = rows.checkpoint(eager=True)
+        mark_changed(self.wh, SESSION_DATE, distinct_dates(rows))
+        self.wh.append(PAGE_VIEW_STAGE, unseen_rows(self.wh, PAGE_VIEW_STAGE, rows), "date", step="append page_view_stage")
         self.refresh()
 
     def on_error_reports(self, batch: DataFrame, batch_id: int) -> None:
@@ -175,38 +183,21 @@ class StreamingWarehouse:
         self.wh.append(MEMBERS, new, step="append launch_members")
 
     # -- state ---------------------------------------------------------------------------
-    def _mark(self, kind: str, dates: set) -> None:
-        if not dates:
-            return
-        rows = [(kind, d) for d in sorted(dates)]
-        self.wh.append(DIRTY, self.wh.spark.createDataFrame(rows, "kind string, date date"),
-                       step=f"mark {kind} dates")
-
-    def _dirty(self) -> dict[str, set]:
-        got = self.wh.read(DIRTY)
-        out = {LAUNCH_DATE: set(), SESSION_DATE: set()}
-        if got is not None:
-            for kind, d in got.distinct().collect():
-                out[kind].add(d)
-        return out
-
-    def _add_versions(self, launches: DataFrame) -> set:
-        """Record (app key, version) pairs not seen before; return the dates of
-        staged page views that these pairs make resolvable."""
+    def _add_versions(self, launches: DataFrame) -> None:
+        """Record (app key, version) pairs not seen before, after marking the dates of staged page views that they make resolvable."""
         pairs = fx.launch_versions(launches)
         current = self.wh.read(VERSIONS)
         if current is not None:
             pairs = pairs.join(current, ["productkey", "version_key"], "left_anti")
         pairs = pairs.checkpoint(eager=True)
-        if self.wh.append(VERSIONS, pairs, step="append launch_versions") == 0:
-            return set()
+        if pairs.isEmpty():
+            return
         stage = self.wh.read(PAGE_VIEW_STAGE)
-        if stage is None:
-            return set()
-        hit = (stage.withColumn("version_key", norm("version"))
-               .join(F.broadcast(pairs.withColumnRenamed("productkey", "appkey")), ["appkey", "version_key"],
-                     "left_semi"))
-        return distinct_dates(hit)
+        if stage is not None:
+            hit = (stage.withColumn("version_key", norm("version"))
+                   .join(pairs.withColumnRenamed("productkey", "appkey"), ["appkey", "version_key"], "left_semi"))
+            mark_changed(self.wh, SESSION_DATE, distinct_dates(hit))
+        self.wh.append(VERSIONS, pairs, step="append launch_versions")
 
     def _extend_dimensions(self, launches: DataFrame) -> None:
         for name, (build, key) in LAUNCH_DIMENSIONS.items():
@@ -220,7 +211,7 @@ class StreamingWarehouse:
     # -- summaries ---------------------------------------------------------------------
     def refresh(self) -> None:
         """Recompute what the recorded dates changed, then clear the record."""
-        dirty = self._dirty()
+        dirty = changed_dates(self.wh)
         if not dirty[LAUNCH_DATE] and not dirty[SESSION_DATE]:
             return
         if dirty[SESSION_DATE] and "app_daily_kpis" in self.summaries:
@@ -234,7 +225,7 @@ class StreamingWarehouse:
                                          step="hourly_kpis")
         if "app_daily_kpis" in self.summaries:
             self._refresh_app_kpis(lf, min(dirty[LAUNCH_DATE] | dirty[SESSION_DATE]))
-        self.wh.replace(DIRTY, self.wh.spark.createDataFrame([], "kind string, date date"), step="clear dirty")
+        clear_changed(self.wh)
 
     def _refresh_sessions(self, dates: set) -> None:
         stage, versions = self.wh.read(PAGE_VIEW_STAGE), self.wh.read(VERSIONS)
@@ -267,5 +258,5 @@ class StreamingWarehouse:
         self.wh.overwrite_partitions("app_daily_kpis", rows, "year", step="app_daily_kpis")
 
     def table(self, name: str) -> DataFrame | None:
-        got = self.wh.read(name)
+        got = launch_fact_table(self.wh) if name == "launch_facts" else self.wh.read(name)
         return None if got is None else (got.drop("year") if name == "app_daily_kpis" else got)
