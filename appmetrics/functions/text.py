@@ -7,6 +7,8 @@ and accents are significant.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def norm(c: Column | str) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
+def fold_ascii(c: Column | str) -> Column:
+    """A-Z in lower case, other letters as given, no trailing blanks."""
+    return F.translate(F.rtrim(_col(c)), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def strip_trailing(c: Column | str) -> Column:
     """Remove trailing blanks only (used for versions, which keep their case)."""
     return F.rtrim(_col(c))

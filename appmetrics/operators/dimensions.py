@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from appmetrics.functions.calendar import month_start, weekday_sunday0, week_of_year, week_start
 from appmetrics.functions.keys import surrogate_key
-from appmetrics.functions.text import norm, strip_trailing, unknown_if_blank
+from appmetrics.functions.text import fold_ascii, norm, strip_trailing, unknown_if_blank
 from appmetrics.operators.catalogue import resolvable
 
 
@@ -32,15 +32,17 @@ def extend_dimension(current: DataFrame | None, members: DataFrame, natural_key:
     return current.unionByName(new.select(*current.columns))
 
 
-def _single_member_dim(launches: DataFrame, column: str, namespace: str, current: DataFrame | None) -> DataFrame:
+def _single_member_dim(launches: DataFrame, column: str, namespace: str, current: DataFrame | None,
+                       fold=norm) -> DataFrame:
     members = (launches.filter(F.col(column).isNotNull())
-               .select(norm(column).alias(column)).distinct()
+               .select(fold(column).alias(column)).distinct()
                .withColumn("sk", surrogate_key(column, namespace=namespace)))
     return extend_dimension(current, members, [column])
 
 
 def dim_device_brand(launches: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    return _single_member_dim(launches, "devicename", "brand", current)
+    """Distinct device names. Only A-Z are folded, so names that differ in other letters' case stay apart."""
+    return _single_member_dim(launches, "devicename", "brand", current, fold_ascii)
 
 
 def dim_os_version(launches: DataFrame, current: DataFrame | None = None) -> DataFrame:

@@ -107,3 +107,12 @@ def test_edge_counts_sum_to_page_views(spark):
         "date date, start_millis timestamp_ntz")
     total = paths.page_transitions(paths.daily_transitions(views)).agg(F.sum("count")).first()[0]
     assert total == 20
+
+
+def test_device_names_fold_ascii_letters_only(spark):
+    from appmetrics.operators.dimensions import dim_device_brand
+
+    launches = spark.createDataFrame([("LUMÉ 5 ",), ("lumé 5",), ("Lumé 5",), ("lumÉ 5",), ("",), (None,)], "devicename string")
+    first = dim_device_brand(launches)
+    assert {r.devicename for r in first.collect()} == {"lumÉ 5", "lumé 5", ""}
+    assert sorted(dim_device_brand(launches, first).collect()) == sorted(first.collect())
