@@ -6,6 +6,7 @@ Each takes the session and the folder, and applies one operator with its product
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,12 @@ def sound_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus with personal data and secrets replaced. ``SURROGATE_KEY`` in the environment holds the key."""
+    """The corpus with personal data and secrets replaced.
+
+    ``SURROGATE_KEY`` in the environment holds the key. Without it a random one is drawn, so surrogates differ from run to run.
+    """
     return surrogates.replace_entities(table(spark, folder, "documents").select("doc_id", "text"),
-                                       os.environ.get("SURROGATE_KEY", "unkeyed"))
+                                       os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
