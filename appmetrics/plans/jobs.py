@@ -47,6 +47,8 @@ PERIOD_TABLES = {
     "week": "weekly_cohort_retention",
     "month": "monthly_cohort_retention",
 }
+MOVES = "page_transitions_daily"
+SNAPSHOT = "active_users_snapshot"
 RETENTION_KEY = ["cohort_start", "product_id", "version", "channel_name"]
 
 
@@ -251,30 +253,67 @@ def refresh_active_users(wh: Warehouse, period: str, first: dt.date, last: dt.da
         wh.upsert(name, rows, [*scope, "period_start"], step=f"{name} {lo}..{hi}")
 
 
+def refresh_snapshot(wh: Warehouse, period: str, as_of=None) -> None:
+    """Give each app in the snapshot of active users its latest ``period`` that ended by ``as_of`` and is stored.
+
+    Only the columns of ``period`` are touched, and an app never goes back to an earlier period. Without ``as_of``,
+    the latest period in the snapshot is refreshed, or nothing if there is none.
+    """
+    begin, devices, percent = f"{period}_start", f"{period}_activeuser", f"{period}_percent"
+    stored, periods, firsts = wh.read(SNAPSHOT), wh.read(f"{period}ly_active_users"), wh.read(FIRST_APP)
+    if as_of is None and stored is not None:
+        latest = stored.agg(F.max(begin)).first()[0]
+        as_of = latest and _shift(_shift(latest, period, 1), "day", -1)
+    if as_of is None or periods is None or firsts is None:
+        return
+    rows = retention.latest_active_users(periods, firsts, period, as_of)
+    if stored is not None:
+        known = stored.select("product_id", F.col(begin).alias("known_start"))
+        rows = rows.join(known, "product_id", "left").filter(
+            F.col("known_start").isNull() | (F.col(begin) >= F.col("known_start"))).drop("known_start")
+    other = "month" if period == "week" else "week"
+    rows = rows.select("*", F.lit(None).cast("date").alias(f"{other}_start"), F.lit(0).cast("bigint").alias(f"{other}_activeuser"),
+                       F.lit(0.0).alias(f"{other}_percent"))
+    wh.upsert(SNAPSHOT, rows, ["product_id"], [begin, devices, percent], step=f"{SNAPSHOT} {period} {as_of}")
+
+
+def store_paths(wh: Warehouse, views: DataFrame) -> None:
+    """Store the page moves of all dates in ``views``, and the levels over every stored date.
+
+    ``views`` holds these dates whole. Levels are minima, which can't be taken back when a date is redone, so they come
+    from the stored moves per date; page views of other dates aren't read.
+    """
+    wh.overwrite_partitions(MOVES, paths.daily_transitions(views), step=MOVES)
+    moves = wh.read(MOVES)
+    if moves is not None:
+        wh.replace("path_levels", paths.path_levels(moves), step="path_levels")
+
+
 def close_day(fs: FeedSet, wh: Warehouse, day, lookback: int = 7) -> None:
-    """Nightly close: page paths of the day, day cohorts whose cells the day can
+    """Nightly close: page paths of the day and path levels, day cohorts whose cells the day can
     change, and the repair of new-user flags over the last ``lookback`` days."""
     day = _as_date(day)
     pvf = wh.read("page_view_facts")
     if pvf is not None:
-        wh.overwrite_partitions("page_transitions_daily",
-                                paths.daily_transitions(_between(pvf, day, day)), step="page_transitions_daily")
+        store_paths(wh, _between(pvf, day, day))
     repair_new_user_flags(wh, day, lookback)
     refresh_retention(fs, wh, "day", day - dt.timedelta(days=retention.RETENTION_DEPTH), day)
 
 
 def close_week(fs: FeedSet, wh: Warehouse, week_start) -> None:
-    """Weekly close: the week's cohort and the earlier cohorts it returns to, and active users."""
+    """Weekly close: the week's cohort and the earlier cohorts it returns to, active users and their snapshot."""
     ws = _period_of(_as_date(week_start), "week")
     refresh_retention(fs, wh, "week", _shift(ws, "week", -retention.RETENTION_DEPTH), ws)
     refresh_active_users(wh, "week", ws, ws)
+    refresh_snapshot(wh, "week", _shift(ws, "day", 6))
 
 
 def close_month(fs: FeedSet, wh: Warehouse, month_start) -> None:
-    """Monthly close: the month's cohort and the earlier cohorts it returns to, and active users."""
+    """Monthly close: the month's cohort and the earlier cohorts it returns to, active users and their snapshot."""
     ms = _period_of(_as_date(month_start), "month")
     refresh_retention(fs, wh, "month", _shift(ms, "month", -retention.RETENTION_DEPTH), ms)
     refresh_active_users(wh, "month", ms, ms)
+    refresh_snapshot(wh, "month", _shift(_shift(ms, "month", 1), "day", -1))
 
 
 def repair_new_user_flags(wh: Warehouse, day, lookback: int = 7) -> int:
@@ -317,10 +356,10 @@ def reprocess_late_data(fs: FeedSet, wh: Warehouse, start, end, until=None) -> L
         refresh_retention(fs, wh, period, _shift(earliest, period, -retention.RETENTION_DEPTH), hi)
     for period in ("week", "month"):
         refresh_active_users(wh, period, lo, hi)
+        refresh_snapshot(wh, period)
     views = wh.read("page_view_facts")
     if views is not None and due["page_view_facts"]:
-        wh.overwrite_partitions("page_transitions_daily", paths.daily_transitions(on_dates(views, due["page_view_facts"])),
-                                step="page_transitions_daily")
+        store_paths(wh, on_dates(views, due["page_view_facts"]))
     wh.replace("device_first_seen", users.device_first_seen(launch_fact_table(wh)), step="device_first_seen")
     clear_changed(wh)
     return result
@@ -334,8 +373,7 @@ def full_backfill(fs: FeedSet, wh: Warehouse) -> None:
     if lo is None:
         return
     summarize_dates(fs, wh, lo, hi)
-    pvf = wh.read("page_view_facts")
-    wh.overwrite_partitions("page_transitions_daily", paths.daily_transitions(pvf), step="page_transitions_daily")
+    store_paths(wh, wh.read("page_view_facts"))
     lf = launch_fact_table(wh)
     for period, table in PERIOD_TABLES.items():
         wh.replace(table, retention.cohort_retention(lf, fs.channel_names, period), step=table)
@@ -343,6 +381,7 @@ def full_backfill(fs: FeedSet, wh: Warehouse) -> None:
         for by_channel in (False, True):
             name = f"{period}ly_{'channel_' if by_channel else ''}active_users"
             wh.replace(name, retention.active_users(lf, period, by_channel), step=name)
+        refresh_snapshot(wh, period, hi)
     wh.replace("device_first_seen", users.device_first_seen(lf), step="device_first_seen")
     clear_changed(wh)
 

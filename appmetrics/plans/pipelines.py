@@ -25,7 +25,7 @@ SUMMARY_TABLES = ["session_durations", "app_daily_kpis", "channel_daily_kpis", "
                   "event_totals", "error_daily_counts", "error_rate_by_version"]
 CLOSE_TABLES = ["page_transitions_daily", *jobs.PERIOD_TABLES.values(), "weekly_active_users",
                 "monthly_active_users", "weekly_channel_active_users", "monthly_channel_active_users",
-                "device_first_seen"]
+                "device_first_seen", "path_levels", jobs.SNAPSHOT]
 
 
 def _setup(spark: SparkSession, root: str, job: str) -> tuple[FeedSet, Warehouse]:
@@ -80,7 +80,7 @@ def close_day(spark: SparkSession, root: str) -> DataFrame:
     fs, wh = _setup(spark, root, "close_day")
     jobs.load_facts(fs, wh)
     jobs.close_day(fs, wh, _last_event_day(fs, wh))
-    return wh.table_counts(["page_transitions_daily", "daily_cohort_retention", "launch_facts"])
+    return wh.table_counts(["page_transitions_daily", "path_levels", "daily_cohort_retention", "launch_facts"])
 
 
 def close_week(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def close_week(spark: SparkSession, root: str) -> DataFrame:
     fs, wh = _setup(spark, root, "close_week")
     jobs.load_facts(fs, wh)
     jobs.close_week(fs, wh, _last_event_day(fs, wh) - dt.timedelta(days=7))
-    return wh.table_counts(["weekly_cohort_retention", "weekly_active_users", "weekly_channel_active_users"])
+    return wh.table_counts(["weekly_cohort_retention", "weekly_active_users", "weekly_channel_active_users", jobs.SNAPSHOT])
 
 
 def close_month(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def close_month(spark: SparkSession, root: str) -> DataFrame:
     fs, wh = _setup(spark, root, "close_month")
     jobs.load_facts(fs, wh)
     jobs.close_month(fs, wh, _last_event_day(fs, wh).replace(day=1) - dt.timedelta(days=1))
-    return wh.table_counts(["monthly_cohort_retention", "monthly_active_users", "monthly_channel_active_users"])
+    return wh.table_counts(["monthly_cohort_retention", "monthly_active_users", "monthly_channel_active_users", jobs.SNAPSHOT])
 
 
 def repair_new_user_flags(spark: SparkSession, root: str) -> DataFrame:

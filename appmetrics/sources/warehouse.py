@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -211,7 +212,7 @@ class Warehouse:
                step: str = "") -> int:
         """Merge ``updates`` by ``keys``: matched rows take the listed ``columns``
         from ``updates`` and keep their others; unmatched update rows are
-        inserted with 0 in columns they do not carry."""
+        inserted with 0 in columns they do not carry (null in those that hold no numbers)."""
         current = self.read(name)
         if current is None:
             return self.replace(name, updates, step=step)
@@ -226,7 +227,8 @@ class Warehouse:
             elif c in columns:
                 out.append(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
             else:
-                absent = F.lit(0).cast(current.schema[c].dataType)
+                kind = current.schema[c].dataType
+                absent = F.lit(0 if isinstance(kind, NumericType) else None).cast(kind)
                 out.append(F.when(F.col("_stored"), F.col(c)).otherwise(absent).alias(c))
         return self.replace(name, merged.select(*out), step=step)
 

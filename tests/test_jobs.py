@@ -11,7 +11,7 @@ from compare import canon_rows
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from appmetrics.operators import engagement, kpis, retention
+from appmetrics.operators import engagement, kpis, paths, retention
 from appmetrics.operators.sketches import approx_daily_active_users, daily_device_sketches
 from appmetrics.plans import jobs
 from appmetrics.plans.feedset import FeedSet
@@ -49,7 +49,7 @@ class SomeFeeds(FeedSet):
         time = {"launches": "date", "page_views": "start_millis", "error_reports": "time", "custom_events": "clientdate"}.get(name)
         if time is None:
             return rows
-        return rows.filter(F.to_date(time).between("2026-01-05", "2026-01-12")).coalesce(1)
+        return rows.filter(F.to_date(time).between("2026-01-05", "2026-01-13")).coalesce(1)
 
     def feed(self, name):
         return collapse_copies(self.table(name))
@@ -90,6 +90,7 @@ def test_late_data_reaches_all_summaries_after_a_stop(spark, data_dir, wh, monke
     wanted = {"session_durations": engagement.session_durations(views), "page_stats": engagement.page_stats(views, fs.active_pairs),
               "error_daily_counts": engagement.error_daily_counts(errors), "event_totals": engagement.event_totals(fs.event_facts),
               "app_daily_kpis": kpis.daily_kpis(launches, engagement.session_durations(views), "app"),
+              "path_levels": paths.path_levels(paths.page_transitions(paths.daily_transitions(views))),
               "daily_cohort_retention": retention.cohort_retention(launches, fs.channel_names, "day")}
     for name, rows in wanted.items():
         stored = wh.read(name)
