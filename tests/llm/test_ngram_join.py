@@ -61,3 +61,13 @@ def test_odd_rows(spark):
                      (12, 299_998, 11), (11, 299_999, 11), (8, 1, 8), (7, 1, 7), (5, 1, 4)], key=repr)
     assert found(spark, rows, 90) == wanted
     assert found(spark, [], 90) == []
+
+
+def test_long_words_of_regular_make_differ(spark):
+    # Two words made up for the test: swapped letters at places that cancel out in sums of powers of an odd number.
+    signs = [0]
+    for _ in range(11):
+        signs += [1 - x for x in signs]
+    one, other = ("".join(letters[x] for x in signs) for letters in ("ab", "ba"))
+    rows = [(1, f"{one} c d"), (2, f"{other} c d"), (3, f"{one} c d {other} c d"), (4, f"{one.upper()} C d")]
+    assert found(spark, rows, 90) == expected(rows, 90) == [(1, 1, 1), (2, 1, 2), (3, 4, 3), (4, 1, 1)]
