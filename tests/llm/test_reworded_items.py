@@ -56,3 +56,13 @@ def test_items_and_documents_without_words(spark):
     assert [r.leaks for r in decontamination.find_leaks(corpus, none).collect()] == [[], [], []]
     assert [[x.item_id for x in r.leaks] for r in decontamination.find_leaks(corpus, odd).collect()] == [[], [], [None]]
     assert decontamination.find_leaks(corpus.limit(0), odd).count() == 0
+
+
+def test_latent_vectors_know_the_words_of_every_document(spark, data_dir):
+    # Made-up words, each pair in one document only, among more documents than a task reads at a time.
+    texts = [f"left{k} right{k} " * 12 for k in range(40)]
+    filler = spark.range(12_000).selectExpr("concat_ws(' ', 'common', id % 7, 'words', id % 11, 'here', id % 13) AS text")
+    corpus = filler.union(spark.createDataFrame([(t,) for t in texts], "text string"))
+    vectors = decontamination.latent_vectors(corpus, decontamination.inverse_frequencies(corpus))
+    features = [[w % decontamination.FEATURES for w in words(f"left{k} right{k}")] for k in range(40)]
+    assert all(vectors[f].any() for pair in features for f in pair)
