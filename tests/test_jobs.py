@@ -133,6 +133,22 @@ def test_a_write_that_stops_leaves_the_old_table_or_the_new(spark, wh, monkeypat
     assert (2, 22) in found()
 
 
+def test_a_date_is_replaced_alone_though_months_share_files(spark, wh):
+    day = lambda k: dt.date(2026, 1, 1) + dt.timedelta(days=k)
+    table = lambda rows: spark.createDataFrame(rows, "date date, v int")
+    found = lambda: {r.date: r.v for r in wh.read("t").collect()}
+    wh.append("t", table([(day(k), k) for k in range(90)] + [(None, -1)]), "date")
+    assert len(wh.read("t").inputFiles()) < 30
+    assert wh.read("t").columns == ["date", "v"]
+    wh.overwrite_partitions("t", table([(day(3), 100), (day(40), 101), (day(95), 102)]))
+    assert found() == {day(k): k for k in range(90)} | {None: -1, day(3): 100, day(40): 101, day(95): 102}
+    wh.overwrite_partitions("t", table([(None, -2)]))
+    wh.overwrite_partitions("t", table([]))
+    wh.overwrite_partitions("t", wh.read("t").filter("v = 101").withColumn("v", F.col("v") + 1))
+    assert found() == {day(k): k for k in range(90)} | {None: -2, day(3): 100, day(40): 102, day(95): 102}
+    assert wh.read("t").count() == 92
+
+
 def test_upsert_keeps_nulls_in_other_columns(spark, wh):
     wh.replace("t", spark.createDataFrame([(1, None, 5)], "k int, a int, b int"))
     wh.upsert("t", spark.createDataFrame([(1, 6), (2, 7)], "k int, b int"), ["k"], ["b"])
