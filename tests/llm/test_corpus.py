@@ -235,3 +235,30 @@ def test_numbers_tell_items_apart(spark, documents):
     found = decontamination.find_leaks(corpus, spark.createDataFrame(items, "item_id long, text string, answer string"))
     leaks = {r.doc_id: {x.item_id for x in r.leaks} for r in found.collect() if r.leaks}
     assert set(leaks) == {101, 102} and 2 in leaks[101] and 1 in leaks[102]
+
+
+def test_rows_are_picked_by_node_without_moving_them(spark):
+    nodes = [0, 1, 7, 8, 32767, 32768, 32769, 65536, (1 << 33) - 1, 1 << 33, (5 << 33) + 11]
+    rows = spark.createDataFrame([(n, f"text {n}") for n in nodes], "node long, text string")
+    for wanted in (nodes[::2], nodes[1::2], nodes, [2, 9, 32766, (1 << 33) + 1], []):
+        picked = probminhash.among(rows, spark.createDataFrame([(n,) for n in wanted * 2], "node long"))
+        assert sorted(r.node for r in picked.collect()) == sorted(set(nodes) & set(wanted))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(node" not in plan
+
+
+def test_sets_of_near_copies_are_compared_once(spark, monkeypatch):
+    # Made-up texts: neighbours in a ring share most of their words, but too few to be near copies.
+    words = [f"w{k}" for k in range(600)]
+    texts = [" ".join((words + words)[40 * k:40 * k + 300]) for k in range(15)]
+    seen, similar = [], probminhash._similar
+
+    def counted(pairs, known, column, share, least):
+        if column == "shingles":
+            seen.extend(tuple(row) for row in pairs.collect())
+        return similar(pairs, known, column, share, least)
+    monkeypatch.setattr(probminhash, "_similar", counted)
+    documents = spark.createDataFrame(list(enumerate(texts + texts[:1])), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in probminhash.near_duplicates(documents).collect()}
+    assert classes == {k: k % 15 for k in range(16)}
+    assert seen and len(seen) == len(set(seen))
