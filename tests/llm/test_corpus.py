@@ -24,7 +24,7 @@ from appmetrics.llm import (
     token_records,
     topk,
 )
-from appmetrics.llm.encoding import tokenizer_json
+from appmetrics.llm.encoding import slices, tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, leaks string, shard string"
 WORDS = [f"w{k}" for k in range(400)]
@@ -262,3 +262,15 @@ def test_sets_of_near_copies_are_compared_once(spark, monkeypatch):
     classes = {r.doc_id: r.class_id for r in probminhash.near_duplicates(documents).collect()}
     assert classes == {k: k % 15 for k in range(16)}
     assert seen and len(seen) == len(set(seen))
+
+
+def test_unused_memory_is_given_back_after_a_batch(monkeypatch):
+    calls, pool = [], pa.default_memory_pool()
+
+    class Pool:
+        def release_unused(self):
+            calls.append(1)
+            pool.release_unused()
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    parts = slices(pa.RecordBatch.from_pydict({"text": ["ab", None, "cdef"]}), most=4)
+    assert sum(part.num_rows for part in parts) == 3 and calls == [1]
